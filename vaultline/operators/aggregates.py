@@ -20,3 +20,20 @@ def distinct_pairs(df: DataFrame, keys: list[str]) -> DataFrame:
 def count_distinct_by(df: DataFrame, by: str, col: str, name: str) -> DataFrame:
     """Exact number of distinct non-NULL ``col`` per ``by`` (a NULL ``by`` forms one group)."""
     return df.groupBy(by).agg(F.count_distinct(col).alias(name))
+
+
+def side_by_side(single_rows: list[DataFrame]) -> DataFrame:
+    """Put one-row aggregates next to each other as one row, without a cross join.
+
+    Each input is padded with NULL columns for the others, the rows are
+    unioned, and a final ``max`` per column folds them into one row.
+    """
+    names = [c for df in single_rows for c in df.columns]
+    padded = [
+        df.select(*[F.col(n) if n in df.columns else F.lit(None).cast(df.schema[n].dataType if n in df.columns else "long").alias(n) for n in names])
+        for df in single_rows
+    ]
+    merged = padded[0]
+    for p in padded[1:]:
+        merged = merged.unionByName(p)
+    return merged.agg(*[F.max(n).alias(n) for n in names])
