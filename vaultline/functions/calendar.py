@@ -38,3 +38,17 @@ def calendar_bucket(d: Column | str, as_of: Column | str | dt.date, months: int
         .when(month_gap >= months, F.trunc(day, "month"))
         .otherwise(day)
     )
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, with no time zone shift."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    secs = F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + secs * 1_000_000 + micros
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp (fractions dropped)."""
+    return F.floor(epoch_micros(ts) / 1_000_000).cast("long")
