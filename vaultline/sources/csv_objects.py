@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-MAX_COLUMNS = 32
+MAX_COLUMNS = 256
 
 
 def _field_schema(width: int) -> str:
@@ -65,25 +65,33 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return numbered_lines(raw)
 
 
-def bind_by_header(lines: DataFrame, names: list[str], width: int = MAX_COLUMNS) -> DataFrame:
+def header_width(lines: DataFrame, names: list[str]) -> int:
+    """Fields to parse per line: the widest header (one small row per object), at least ``names``."""
+    widest = lines.where(F.col("line_idx") == 0).agg(F.max(F.size(F.split("value", ",")))).first()[0]
+    return max(len(names), int(widest or 0))
+
+
+def bind_by_header(lines: DataFrame, names: list[str], width: int | None = None) -> DataFrame:
     """Parse numbered lines as CSV and bind fields to ``names`` by each object's header.
 
     Returns ``path``, ``line_no`` (data lines from 1) and one string column per
     name, with CSV quoting undone and text otherwise as in the line.  Fields a
     short line lacks are NULL.  Raises if some object's header lacks a name.
     """
+    width = width or header_width(lines, names)
+    if width > MAX_COLUMNS:
+        raise ValueError(f"headers have {width} columns, more than the {MAX_COLUMNS} supported")
     schema = _field_schema(width)
-    headers = lines.where(F.col("line_idx") == 0).select(
-        "path", _as_array(F.from_csv("value", schema, CSV_OPTIONS), width).alias("_header")
-    )
+    options = {**CSV_OPTIONS, "maxColumns": str(width + 1)}
+    parsed = lines.select("path", "line_idx", F.from_csv("value", schema, options).alias("_p"))
+    fields = parsed.select("path", "line_idx", _as_array(F.col("_p"), width).alias("_f"))
+    headers = fields.where(F.col("line_idx") == 0).select("path", F.col("_f").alias("_header"))
     checks = [F.array_position(F.col("_header"), n) == 0 for n in names]
     lacking = headers.where(reduce(lambda a, b: a | b, checks)).select("path")
     bad = [r["path"] for r in lacking.limit(5).collect()]
     if bad:
         raise ValueError(f"objects lack a header column among {names}: {bad}")
-    data = lines.where(F.col("line_idx") > 0).select(
-        "path", F.col("line_idx").alias("line_no"), _as_array(F.from_csv("value", schema, CSV_OPTIONS), width).alias("_f")
-    )
+    data = fields.where(F.col("line_idx") > 0).select("path", F.col("line_idx").alias("line_no"), "_f")
     bound = data.join(headers, "path")
     cols = [F.try_element_at(F.col("_f"), F.array_position(F.col("_header"), n).cast("int")).alias(n) for n in names]
     return bound.select("path", "line_no", *cols)
