@@ -73,6 +73,41 @@ SELECT hk_l_user_message, hk_user_id, hk_message_id, load_dt, load_src FROM (
     FROM l_user_message) WHERE r = 1"""
 
 
+# Typing of raw lines in plain SQL, by the same rules as the staging load.
+
+
+def _int(c: str) -> str:
+    return (
+        f"CASE WHEN NOT {_missing_sql(c)} AND regexp_full_match({_trim_sql(c)}, '[+-]?[0-9]+(\\.0*)?') "
+        f"THEN TRY_CAST(regexp_extract({_trim_sql(c)}, '^([+-]?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+TYPED_LINES_SQL = f"""
+typed AS (
+    SELECT object_key, line_no, gv AS group_id, uv AS user_id, fv AS user_id_from,
+           CASE WHEN eok THEN event END AS event, dv AS datetime,
+           CASE WHEN gv IS NULL THEN 'group_id' WHEN uv IS NULL THEN 'user_id'
+                WHEN NOT fmiss AND fv IS NULL THEN 'user_id_from' WHEN NOT eok THEN 'event'
+                WHEN dv IS NULL THEN 'datetime' END AS bad_field
+    FROM (
+        SELECT object_key, line_no, event,
+               {_int('group_id')} AS gv, {_int('user_id')} AS uv, {_int('user_id_from')} AS fv,
+               {_missing_sql('user_id_from')} AS fmiss,
+               NOT {_missing_sql('event')} AND length(event) <= 10 AS eok,
+               CASE WHEN regexp_full_match(datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+                    THEN TRY_CAST(datetime AS TIMESTAMP) END AS dv
+        FROM group_log_file))"""
+
+CHECK_NOT_NULL_SQL = "WITH" + TYPED_LINES_SQL + """,
+staged AS (SELECT * FROM typed WHERE bad_field IS NULL)
+SELECT s.group_id, s.user_id, s.event, s.datetime,
+       CASE WHEN u.hk_user_id IS NULL AND g.hk_group_id IS NULL THEN 'both'
+            WHEN u.hk_user_id IS NULL THEN 'hk_user_id' ELSE 'hk_group_id' END AS missing
+FROM staged s LEFT JOIN h_users u ON s.user_id = u.user_id LEFT JOIN h_groups g ON s.group_id = g.group_id
+WHERE u.hk_user_id IS NULL OR g.hk_group_id IS NULL"""
+
+
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw file lines typed as staging types them, with ``bad_field``."""
     return staging.type_lines(read_table(spark, data_dir, "group_log_file"))
