@@ -214,3 +214,22 @@ def new_hub_rows(
 def first_create(event_col: str = "event", ts_col: str = "datetime") -> Column:
     """Earliest time of an exact ``'create'`` event, NULL if none."""
     return F.min(F.when(F.col(event_col) == "create", F.col(ts_col)))
+
+
+def message_links(
+    messages: DataFrame, h_dialogs: DataFrame, load_dt: LoadTime = None, load_src: str = DEFAULT_LOAD_SRC
+) -> tuple[DataFrame, DataFrame]:
+    """Build the group-message and user-message links from raw messages.
+
+    ``messages`` holds ``message_id`` with the group's and author's hub keys
+    (``hk_group_id``, ``hk_user_id``; NULL for a direct message or a deleted
+    author).  Messages resolve to ``hk_message_id`` through the message hub;
+    each link keeps one row per distinct pair, keyed by a hash of its hub keys.
+    """
+    resolved = messages.join(h_dialogs.select("message_id", "hk_message_id"), "message_id")
+    stamp = load_stamp(load_dt)
+    groups = resolved.where(F.col("hk_group_id").isNotNull()).select("hk_message_id", "hk_group_id").distinct()
+    groups = groups.select(hash_key("hk_group_id", "hk_message_id").alias("hk_l_groups_dialogs"), "hk_message_id", "hk_group_id")
+    authors = resolved.where(F.col("hk_user_id").isNotNull()).select("hk_user_id", "hk_message_id").distinct()
+    authors = authors.select(hash_key("hk_user_id", "hk_message_id").alias("hk_l_user_message"), "hk_user_id", "hk_message_id")
+    return audit_columns(groups, load_src, stamp), audit_columns(authors, load_src, stamp)
