@@ -150,19 +150,30 @@ def validate_batch(df: DataFrame, types: dict[str, str] = STAGING_TYPES) -> None
 
 
 def create_staging(wh: Warehouse, table: str = "group_log") -> str:
-    """The staging table: the typed log, partitioned by event day."""
-    return wh.recreate(table, STAGING_SCHEMA + ", event_date DATE", partition_by=("event_date",))
+    """The staging table: the typed log with its event day, partitioned by calendar period.
+
+    Recent days get a partition each; days at least 3 months old share their
+    month's partition and days 2 or more years old their year's, so old data
+    does not fragment into thousands of small day folders.
+    """
+    return wh.recreate(table, STAGING_SCHEMA + ", event_date DATE, period DATE", partition_by=("period",))
 
 
-def staging_refresh(wh: Warehouse, batch: DataFrame, table: str = "group_log") -> DataFrame:
+def staging_refresh(
+    wh: Warehouse, batch: DataFrame, table: str = "group_log", as_of: dt.date | None = None
+) -> DataFrame:
     """Replace every staging row with ``batch`` in one overwrite.
 
     The batch is checked first, so a bad batch leaves staging untouched.  The
-    overwrite is static: all earlier day partitions go, including days the new
-    batch lacks.
+    overwrite is static: every earlier partition goes, including periods the
+    new batch lacks.  Periods are aged relative to ``as_of`` (default: the
+    batch's latest event day).
     """
     validate_batch(batch)
     rows = batch.select(*STAGING_COLUMNS).withColumn("event_date", timestamp_to_date("datetime"))
+    if as_of is None:
+        as_of = rows.agg(F.max("event_date")).first()[0] or dt.date.today()
+    rows = rows.withColumn("period", calendar_bucket("event_date", as_of))
     wh.insert(table, rows, overwrite=True)
     wh.spark.catalog.refreshTable(wh.name(table))
     return wh.table(table).select(*STAGING_COLUMNS)

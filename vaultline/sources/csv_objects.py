@@ -15,7 +15,7 @@ many tasks instead of reading each object whole in one task.
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,35 +65,46 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return numbered_lines(raw)
 
 
-def header_width(lines: DataFrame, names: list[str]) -> int:
-    """Fields to parse per line: the widest header (one small row per object), at least ``names``."""
-    widest = lines.where(F.col("line_idx") == 0).agg(F.max(F.size(F.split("value", ",")))).first()[0]
-    return max(len(names), int(widest or 0))
+def header_positions(lines: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
+    """Per object, the 1-based position of each wanted name in its header line.
+
+    Header lines are one short row per object, so they are read in one small
+    action (the caller already holds the list of objects) and parsed with the
+    same CSV rules as the data.  Raises if an object's header lacks a name.
+    """
+    spark = lines.sparkSession
+    rows = lines.where(F.col("line_idx") == 0).select("path", "value").collect()
+    mapping, bad = [], []
+    for r in rows:
+        header = next(csv.reader([r["value"]]), [])
+        if any(n not in header for n in names):
+            bad.append(r["path"])
+            continue
+        mapping.append((r["path"], len(header), [header.index(n) + 1 for n in names]))
+    if bad:
+        raise ValueError(f"objects lack a header column among {names}: {bad[:5]}")
+    width = max([w for _, w, _ in mapping] + [len(names)])
+    return spark.createDataFrame(mapping, "path STRING, _width INT, _pos ARRAY<INT>"), width
 
 
-def bind_by_header(lines: DataFrame, names: list[str], width: int | None = None) -> DataFrame:
+def bind_by_header(lines: DataFrame, names: list[str]) -> DataFrame:
     """Parse numbered lines as CSV and bind fields to ``names`` by each object's header.
 
     Returns ``path``, ``line_no`` (data lines from 1) and one string column per
     name, with CSV quoting undone and text otherwise as in the line.  Fields a
     short line lacks are NULL.  Raises if some object's header lacks a name.
     """
-    width = width or header_width(lines, names)
+    positions, width = header_positions(lines, names)
     if width > MAX_COLUMNS:
         raise ValueError(f"headers have {width} columns, more than the {MAX_COLUMNS} supported")
     schema = _field_schema(width)
     options = {**CSV_OPTIONS, "maxColumns": str(width + 1)}
-    parsed = lines.select("path", "line_idx", F.from_csv("value", schema, options).alias("_p"))
-    fields = parsed.select("path", "line_idx", _as_array(F.col("_p"), width).alias("_f"))
-    headers = fields.where(F.col("line_idx") == 0).select("path", F.col("_f").alias("_header"))
-    checks = [F.array_position(F.col("_header"), n) == 0 for n in names]
-    lacking = headers.where(reduce(lambda a, b: a | b, checks)).select("path")
-    bad = [r["path"] for r in lacking.limit(5).collect()]
-    if bad:
-        raise ValueError(f"objects lack a header column among {names}: {bad}")
-    data = fields.where(F.col("line_idx") > 0).select("path", F.col("line_idx").alias("line_no"), "_f")
-    bound = data.join(headers, "path")
-    cols = [F.try_element_at(F.col("_f"), F.array_position(F.col("_header"), n).cast("int")).alias(n) for n in names]
+    data = lines.where(F.col("line_idx") > 0).select(
+        "path", F.col("line_idx").alias("line_no"), F.from_csv("value", schema, options).alias("_p")
+    )
+    data = data.select("path", "line_no", _as_array(F.col("_p"), width).alias("_f"))
+    bound = data.join(F.broadcast(positions.select("path", "_pos")), "path")
+    cols = [F.try_element_at(F.col("_f"), F.col("_pos")[i]).alias(n) for i, n in enumerate(names)]
     return bound.select("path", "line_no", *cols)
 
 
