@@ -92,8 +92,9 @@ class Warehouse:
 
         Bucketed tables get one shuffle on the bucket columns into exactly as
         many partitions as buckets, so each task writes one file per bucket;
-        partitioned tables are rebalanced on the partition columns, which lets
-        adaptive execution split an oversized day instead of one task writing it.
+        partitioned tables are range-partitioned on the partition columns and
+        the next two columns, so each task writes a contiguous run of
+        partitions and an oversized partition is split across tasks.
         """
         q = self.name(table)
         meta = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").collect()
@@ -104,7 +105,7 @@ class Warehouse:
         if bucket_cols:
             rows = rows.repartition(int(info["Num Buckets"]), *bucket_cols)
         elif part_cols:
-            rows = rows.hint("rebalance", *part_cols)
+            rows = spread_by_range(rows, part_cols, [c for c in rows.columns if c not in part_cols][:2])
         writer = rows.write
         if overwrite:
             writer = writer.option("partitionOverwriteMode", "static")
@@ -114,6 +115,21 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
 
+def spread_by_range(df: DataFrame, part_cols: list[str], within: list[str]) -> DataFrame:
+    """Lay rows out for a partitioned write: contiguous, balanced ranges per task.
+
+    Range partitioning on the partition columns and then ``within`` (e.g. the
+    timestamp) gives each task a contiguous run of partition values, so a
+    write produces about one file per partition value plus one per task, and
+    a partition value holding a large share of the rows is split across
+    several tasks instead of landing on one.  The task count is fixed (the
+    session's shuffle partitions), so adaptive execution does not fold a
+    small write into a single task.
+    """
+    parts = default_buckets(df.sparkSession)
+    return df.repartitionByRange(parts, *part_cols, *within)
+
+
 def _parse_cols(text: str | None) -> list[str]:
     if not text:
         return []
@@ -200,7 +216,7 @@ def write_clustered(
 
 def write_date_partitioned(df: DataFrame, path: str, ts_col: str = "datetime", date_col: str = "event_date") -> DataFrame:
     """Store rows partitioned by the calendar day of ``ts_col``; rewriting replaces the folder."""
-    rows = df.withColumn(date_col, timestamp_to_date(ts_col)).hint("rebalance", date_col)
+    rows = spread_by_range(df.withColumn(date_col, timestamp_to_date(ts_col)), [date_col], [ts_col])
     rows.write.mode(_write_mode(path)).partitionBy(date_col).parquet(path)
     _claim(path)
     return df.sparkSession.read.parquet(path)
@@ -220,7 +236,7 @@ def compact_calendar(
     keeps the file count of old data low.  Never writes over the source.
     """
     day = timestamp_to_date(ts_col)
-    rows = df.withColumn("period", calendar_bucket(day, as_of, months, years)).hint("rebalance", "period")
+    rows = spread_by_range(df.withColumn("period", calendar_bucket(day, as_of, months, years)), ["period"], [ts_col])
     rows.write.mode(_write_mode(path)).partitionBy("period").parquet(path)
     _claim(path)
     return df.sparkSession.read.parquet(path)
