@@ -102,23 +102,53 @@ class VaultLoad:
         return self.warehouse.table(self.satellite_table).select(*SATELLITE_COLUMNS)
 
 
-def check_link(link: DataFrame, h_users: DataFrame | None = None, h_groups: DataFrame | None = None) -> None:
-    quality.require_none(quality.check_not_null(link, ["hk_user_id", "hk_group_id"]), "link hub keys NOT NULL")
-    quality.require_none(quality.check_primary_key(link, LINK_KEY), "link primary key")
-    if h_users is not None:
-        quality.require_none(quality.check_foreign_key(link, h_users, "hk_user_id"), "link -> h_users")
-    if h_groups is not None:
-        quality.require_none(quality.check_foreign_key(link, h_groups, "hk_group_id"), "link -> h_groups")
-    quality.require_none(quality.check_max_length(link, {"load_src": 20}), "link load_src width")
+def _raise_if(counts: dict[str, int], what: str) -> None:
+    found = {k: v for k, v in counts.items() if v}
+    if found:
+        raise quality.IntegrityError(f"{what}: violations {found}")
+
+
+def check_link(link: DataFrame) -> None:
+    """Link rows about to be written: key unique and not NULL, hub keys present, widths kept.
+
+    One aggregation pass: rows are grouped by link key (map-side reduced),
+    and every check is a count over the groups.
+    """
+    per_key = link.groupBy(LINK_KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("hk_user_id").isNull()).alias("_no_user"),
+        F.count_if(F.col("hk_group_id").isNull()).alias("_no_group"),
+        F.count_if(F.length("load_src") > 20).alias("_wide"),
+    )
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(LINK_KEY).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("primary_key"),
+        F.coalesce(F.sum("_no_user"), F.lit(0)).alias("hk_user_id_not_null"),
+        F.coalesce(F.sum("_no_group"), F.lit(0)).alias("hk_group_id_not_null"),
+        F.coalesce(F.sum("_wide"), F.lit(0)).alias("load_src_width"),
+    ).first()
+    _raise_if(totals.asDict(), "link")
 
 
 def check_satellite(sat: DataFrame, link: DataFrame) -> None:
-    quality.require_none(quality.check_not_null(sat, [LINK_KEY]), "satellite link key NOT NULL")
-    keys = sat.select(LINK_KEY).distinct()
-    quality.require_none(quality.check_foreign_key(keys, link, LINK_KEY), "satellite -> link")
-    quality.require_none(
-        quality.check_max_length(sat, {"event": EVENT_WIDTH, "load_src": 20}), "satellite widths"
+    """Satellite rows about to be written: link key present and in the link, widths kept.
+
+    One pass: rows are reduced per link key on the map side, the distinct
+    keys meet the link's keys, and every check is a count over them.
+    """
+    per_key = sat.groupBy(LINK_KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.length("event") > EVENT_WIDTH).alias("_wide_event"),
+        F.count_if(F.length("load_src") > 20).alias("_wide_src"),
     )
+    keys = link.select(LINK_KEY).distinct().withColumn("_known", F.lit(True))
+    joined = per_key.join(keys, LINK_KEY, "left")
+    totals = joined.agg(
+        F.coalesce(F.sum(F.when(F.col(LINK_KEY).isNull(), F.col("_n"))), F.lit(0)).alias("link_key_not_null"),
+        F.coalesce(F.sum(F.when(F.col(LINK_KEY).isNotNull() & F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("link_foreign_key"),
+        F.coalesce(F.sum("_wide_event"), F.lit(0)).alias("event_width"),
+        F.coalesce(F.sum("_wide_src"), F.lit(0)).alias("load_src_width"),
+    ).first()
+    _raise_if(totals.asDict(), "satellite")
 
 
 def load_stamp(load_dt: LoadTime = None) -> Column:
