@@ -144,7 +144,7 @@ def late_rows(log: DataFrame, tolerance_seconds: int = 3600, chunk_rows: int = 1
     chunk_max = chunk_max.withColumn("_before_chunk", F.max("_cmax").over(before_chunk))
     inside = Window.partitionBy("_chunk").orderBy("row_number").rowsBetween(Window.unboundedPreceding, -1)
     running = placed.withColumn("_before_in_chunk", F.max("datetime").over(inside))
-    joined = running.join(F.broadcast(chunk_max.select("_chunk", "_before_chunk")), "_chunk")
+    joined = running.join(chunk_max.select("_chunk", "_before_chunk"), "_chunk")
     latest = F.greatest("_before_chunk", "_before_in_chunk")
     lag = epoch_seconds(latest) - epoch_seconds("datetime")
     late = joined.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > tolerance_seconds)
