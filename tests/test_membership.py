@@ -100,3 +100,14 @@ def test_late_rows_chunks_agree(spark, sf0001):
     whole = sorted(ms.late_rows(log).collect())
     chunked = sorted(ms.late_rows(log, chunk_rows=97).collect())
     assert whole == chunked
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(jobs.group_retention, jobs.GROUP_RETENTION_SQL), (jobs.inviter_conversion, jobs.INVITER_CONVERSION_SQL)],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_added_jobs_match_sql(spark, request, scale, job, sql):
+    data_dir = request.getfixturevalue(scale)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)

@@ -249,3 +249,59 @@ def author_without_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def invited_vs_self_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the 10 oldest groups: conversion of invited joiners versus self-joined ones."""
     return engagement.invited_vs_self_conversion(Vault.from_dir(spark, data_dir))
+
+
+GROUP_RETENTION_SQL = (
+    _SPANS_SQL
+    + """,
+firsts AS (SELECT group_id, user_id, min(joined_at) AS first_join FROM spans GROUP BY 1, 2),
+per_user AS (
+    SELECT s.group_id, s.user_id,
+           max(CASE WHEN s.joined_at <= f.first_join + INTERVAL 7 DAY
+                     AND (s.left_at IS NULL OR s.left_at > f.first_join + INTERVAL 7 DAY) THEN 1 ELSE 0 END) AS m7,
+           max(CASE WHEN s.joined_at <= f.first_join + INTERVAL 30 DAY
+                     AND (s.left_at IS NULL OR s.left_at > f.first_join + INTERVAL 30 DAY) THEN 1 ELSE 0 END) AS m30,
+           max(CASE WHEN s.joined_at <= f.first_join + INTERVAL 90 DAY
+                     AND (s.left_at IS NULL OR s.left_at > f.first_join + INTERVAL 90 DAY) THEN 1 ELSE 0 END) AS m90,
+           max(f.first_join) AS first_join
+    FROM spans s JOIN firsts f ON s.group_id = f.group_id AND s.user_id = f.user_id GROUP BY 1, 2
+),
+lim AS (SELECT max(datetime) AS end_ts FROM group_log)
+SELECT group_id, count(*) AS n_joiners,
+       count(*) FILTER (WHERE first_join + INTERVAL 7 DAY <= end_ts) AS n_eligible_7d,
+       (count(*) FILTER (WHERE first_join + INTERVAL 7 DAY <= end_ts AND m7 = 1))::DOUBLE
+           / nullif(count(*) FILTER (WHERE first_join + INTERVAL 7 DAY <= end_ts), 0) AS retained_7d,
+       count(*) FILTER (WHERE first_join + INTERVAL 30 DAY <= end_ts) AS n_eligible_30d,
+       (count(*) FILTER (WHERE first_join + INTERVAL 30 DAY <= end_ts AND m30 = 1))::DOUBLE
+           / nullif(count(*) FILTER (WHERE first_join + INTERVAL 30 DAY <= end_ts), 0) AS retained_30d,
+       count(*) FILTER (WHERE first_join + INTERVAL 90 DAY <= end_ts) AS n_eligible_90d,
+       (count(*) FILTER (WHERE first_join + INTERVAL 90 DAY <= end_ts AND m90 = 1))::DOUBLE
+           / nullif(count(*) FILTER (WHERE first_join + INTERVAL 90 DAY <= end_ts), 0) AS retained_90d
+FROM per_user, lim GROUP BY group_id"""
+)
+
+INVITER_CONVERSION_SQL = """
+WITH invited AS (
+    SELECT DISTINCT g.user_id_from, h.hk_group_id, u.hk_user_id
+    FROM group_log g JOIN h_users u ON g.user_id = u.user_id JOIN h_groups h ON g.group_id = h.group_id
+    WHERE g.event = 'add' AND g.user_id_from IS NOT NULL
+),
+authors AS (
+    SELECT DISTINCT d.hk_group_id, m.hk_user_id
+    FROM l_groups_dialogs d JOIN l_user_message m ON d.hk_message_id = m.hk_message_id
+    WHERE m.hk_user_id IS NOT NULL
+)
+SELECT i.user_id_from, count(*) AS n_invitations, count(a.hk_user_id) AS n_wrote,
+       count(a.hk_user_id)::DOUBLE / count(*) AS conversion
+FROM invited i LEFT JOIN authors a ON i.hk_group_id = a.hk_group_id AND i.hk_user_id = a.hk_user_id
+GROUP BY i.user_id_from"""
+
+
+def group_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each group's joiners still members 7, 30 and 90 days after their first join."""
+    return engagement.retention_after_join(_log(spark, data_dir))
+
+
+def inviter_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inviter: invitations, and how many invitees went on to write in the group."""
+    return engagement.inviter_conversion(Vault.from_dir(spark, data_dir))

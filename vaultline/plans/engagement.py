@@ -123,3 +123,52 @@ def invited_vs_self_conversion(vault: Vault, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("n_joiners"), F.count("_author").alias("n_authors")
     )
     return per.withColumn("conversion", ratio("n_authors", "n_joiners"))
+
+
+def retention_after_join(log: DataFrame, horizons: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Share of a group's joiners still members ``d`` days after their first join.
+
+    Membership comes from the replayed spans.  A joiner counts for horizon
+    ``d`` only when first join + ``d`` days lies within the log (at or before
+    its latest event), so recent joiners do not look like leavers.
+    """
+    from vaultline.operators.membership import membership_spans
+
+    spans = membership_spans(log)
+    end = log.agg(F.max("datetime")).first()[0]
+    first = spans.groupBy("group_id", "user_id").agg(F.min("joined_at").alias("first_join"))
+    flags = spans.join(first, ["group_id", "user_id"])
+    cols = []
+    for d in horizons:
+        at = F.col("first_join") + F.expr(f"INTERVAL {d} DAYS")
+        member = (F.col("joined_at") <= at) & (F.col("left_at").isNull() | (F.col("left_at") > at))
+        cols += [F.max(member.cast("int")).alias(f"_m{d}"), F.max((at <= F.lit(end)).cast("int")).alias(f"_e{d}")]
+    per_user = flags.groupBy("group_id", "user_id").agg(*cols)
+    aggs = []
+    for d in horizons:
+        eligible = F.col(f"_e{d}") == 1
+        aggs += [
+            F.count_if(eligible).alias(f"n_eligible_{d}d"),
+            F.try_divide(F.count_if(eligible & (F.col(f"_m{d}") == 1)).cast("double"), F.count_if(eligible).cast("double")).alias(f"retained_{d}d"),
+        ]
+    return per_user.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_joiners"), *aggs)
+
+
+def inviter_conversion(vault: Vault) -> DataFrame:
+    """Per inviter: distinct (group, user) invitations and how many invitees wrote in that group."""
+    invited = (
+        vault.group_log.where((F.col("event") == "add") & F.col("user_id_from").isNotNull())
+        .select("user_id_from", "group_id", "user_id")
+        .distinct()
+        .join(user_keys(vault.h_users), "user_id")
+        .join(vault.h_groups.select("group_id", "hk_group_id"), "group_id")
+    )
+    authors = (
+        message_authors(vault).where(F.col("hk_user_id").isNotNull()).select("hk_group_id", "hk_user_id").distinct()
+        .withColumn("_wrote", F.lit(1))
+    )
+    flagged = invited.join(authors, ["hk_group_id", "hk_user_id"], "left")
+    per = flagged.groupBy("user_id_from").agg(
+        F.count(F.lit(1)).alias("n_invitations"), F.count("_wrote").alias("n_wrote")
+    )
+    return per.withColumn("conversion", ratio("n_wrote", "n_invitations"))
