@@ -73,3 +73,17 @@ def test_hash_key_laws(spark):
     text = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), ("\\N", None)], "x string, y string")
     tk = [r.k for r in text.select(hash_key("x", "y").alias("k")).collect()]
     assert len(set(tk)) == 3
+
+
+def test_refused_publish_keeps_previous_table(spark):
+    from vaultline.plans.storage import Warehouse
+
+    wh = Warehouse.fresh(spark, "publish_test")
+    good = spark.createDataFrame([(1, 10, 20, T, "s3")], LINK)
+    wh.publish("link", good, LINK.replace(" bigint", " BIGINT"), vault_load.check_link)
+    dup = spark.createDataFrame([(1, 10, 20, T, "s3"), (1, 11, 21, T, "s3")], LINK)
+    with pytest.raises(quality.IntegrityError):
+        wh.publish("link", dup, LINK, vault_load.check_link)
+    assert [tuple(r) for r in wh.table("link").collect()] == [(1, 10, 20, T, "s3")]
+    names = {t.name for t in spark.catalog.listTables(wh.database)}
+    assert names == {"link"}

@@ -49,8 +49,6 @@ def stage_objects(wh: Warehouse, base_uri: str, keys: list[str], table: str = "g
     typed = scan_objects(wh.spark, base_uri, keys).checkpoint(eager=True)
     accepted = staging.accepted(typed)
     storage.validate_batch(accepted)
-    if not wh.spark.catalog.tableExists(wh.name(table)):
-        storage.create_staging(wh, table)
     rejects_table = f"{table}_rejects"
     wh.recreate(rejects_table, REJECTS_SCHEMA)
     wh.insert(rejects_table, staging.rejected(typed))

@@ -114,6 +114,37 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def publish(
+        self,
+        table: str,
+        df: DataFrame,
+        schema: str,
+        validate,
+        partition_by: tuple[str, ...] = (),
+        bucket_by: tuple[str, ...] = (),
+        sort_by: tuple[str, ...] = (),
+        buckets: int | None = None,
+    ) -> DataFrame:
+        """Write rows once, check what was written, then put the table in place.
+
+        The rows go to a pending table at a fresh location; ``validate`` gets
+        the pending table (so checks read only the columns they need from the
+        written files, instead of recomputing the rows) and raises to refuse
+        it.  Only a validated table is renamed to ``table``, replacing any
+        earlier one; readers never see unchecked rows.
+        """
+        pending = f"{table}__pending_{uuid.uuid4().hex[:8]}"
+        self.recreate(pending, schema, partition_by, bucket_by, sort_by, buckets)
+        self.insert(pending, df)
+        try:
+            validate(self.table(pending))
+        except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(pending)}")
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(pending)} RENAME TO {self.name(table)}")
+        return self.table(table)
+
 
 def spread_by_range(df: DataFrame, part_cols: list[str], within: list[str]) -> DataFrame:
     """Lay rows out for a partitioned write: contiguous, balanced ranges per task.
@@ -178,20 +209,19 @@ def create_staging(wh: Warehouse, table: str = "group_log") -> str:
 def staging_refresh(
     wh: Warehouse, batch: DataFrame, table: str = "group_log", as_of: dt.date | None = None
 ) -> DataFrame:
-    """Replace every staging row with ``batch`` in one overwrite.
+    """Replace every staging row with ``batch`` in one step.
 
-    The batch is checked first, so a bad batch leaves staging untouched.  The
-    overwrite is static: every earlier partition goes, including periods the
-    new batch lacks.  Periods are aged relative to ``as_of`` (default: the
-    batch's latest event day).
+    The batch's columns and types are checked first, so a bad batch leaves
+    staging untouched.  The new rows are written to a fresh location and the
+    table is then switched to them in one catalog rename: readers see either
+    the old rows or the new ones, and no partition of the old contents
+    survives.  Periods are aged relative to ``as_of`` (default: today).
     """
     validate_batch(batch)
     rows = batch.select(*STAGING_COLUMNS).withColumn("event_date", timestamp_to_date("datetime"))
-    if as_of is None:
-        as_of = rows.agg(F.max("event_date")).first()[0] or dt.date.today()
-    rows = rows.withColumn("period", calendar_bucket("event_date", as_of))
-    wh.insert(table, rows, overwrite=True)
-    wh.spark.catalog.refreshTable(wh.name(table))
+    rows = rows.withColumn("period", calendar_bucket("event_date", as_of or dt.date.today()))
+    schema = STAGING_SCHEMA + ", event_date DATE, period DATE"
+    wh.publish(table, rows, schema, lambda written: None, partition_by=("period",))
     return wh.table(table).select(*STAGING_COLUMNS)
 
 

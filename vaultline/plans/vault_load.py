@@ -22,7 +22,6 @@ from vaultline.functions.keys import hash_key
 from vaultline.operators import quality
 from vaultline.operators.vault_joins import LINK_KEY, group_keys, hub_lookup, link_key, user_keys
 from vaultline.plans.storage import Warehouse
-from vaultline.session import ensure_checkpoint_dir
 
 LINK_SCHEMA = (
     "hk_l_user_group_activity BIGINT, hk_user_id BIGINT, hk_group_id BIGINT, "
@@ -167,17 +166,14 @@ def load_link(
     buckets: int | None = None,
     table: str = "l_user_group_activity",
 ) -> DataFrame:
-    """Recreate the link table and load it from staging, checking keys before writing.
+    """Recreate the link table from staging; keys are checked before the table is published.
 
-    The rows are checkpointed once, so the checks and the write read the same
-    rows without computing them twice.  The table is bucketed and sorted on
-    the link key and partitioned by load day.
+    The rows are computed and written once, to a pending table; the checks
+    read its key columns, and only then does it replace the link.  The table
+    is bucketed and sorted on the link key and partitioned by load day.
     """
-    ensure_checkpoint_dir(wh.spark)
-    wh.recreate(table, LINK_SCHEMA, ("load_date",), (LINK_KEY,), (LINK_KEY,), buckets)
-    link = with_load_date(link_rows(staging, h_users, h_groups, load_stamp(load_dt))).checkpoint(eager=True)
-    check_link(link)
-    wh.insert(table, link)
+    rows = with_load_date(link_rows(staging, h_users, h_groups, load_stamp(load_dt)))
+    wh.publish(table, rows, LINK_SCHEMA, check_link, ("load_date",), (LINK_KEY,), (LINK_KEY,), buckets)
     return wh.table(table).select(*LINK_COLUMNS)
 
 
@@ -191,16 +187,17 @@ def load_satellite(
     buckets: int | None = None,
     table: str = "s_auth_history",
 ) -> DataFrame:
-    """Recreate the satellite and append one row per resolved staged event.
+    """Recreate the satellite with one row per resolved staged event, checked before publishing.
 
-    Checked before writing: link keys present and pointing at link rows,
-    event and load_src within their widths.  Bucketed on the link key like
-    the link, so the two join without a shuffle.
+    Checked: link keys present and pointing at link rows, event and
+    load_src within their widths.  Bucketed on the link key like the link,
+    so the two join without a shuffle.
     """
-    wh.recreate(table, SATELLITE_SCHEMA, ("load_date",), (LINK_KEY,), (LINK_KEY, "event_dt"), buckets)
-    sat = with_load_date(satellite_rows(staging, h_users, h_groups, load_stamp(load_dt)))
-    check_satellite(sat, link)
-    wh.insert(table, sat)
+    rows = with_load_date(satellite_rows(staging, h_users, h_groups, load_stamp(load_dt)))
+    wh.publish(
+        table, rows, SATELLITE_SCHEMA, lambda written: check_satellite(written, link),
+        ("load_date",), (LINK_KEY,), (LINK_KEY, "event_dt"), buckets,
+    )
     return wh.table(table).select(*SATELLITE_COLUMNS)
 
 
