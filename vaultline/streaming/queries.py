@@ -91,45 +91,51 @@ def vault_load(stream: DataFrame, vault: IncrementalVault, h_users: DataFrame, h
     return _writer(stream, checkpoint, available_now, None).foreachBatch(load).start()
 
 
+REPORT_SCHEMA = "hk_group_id BIGINT, cnt_added_users BIGINT, cnt_users_in_group_with_messages BIGINT, group_conversion DOUBLE"
+
+
 def group_conversion(stream: DataFrame, vault: Vault, root: str, checkpoint: str, n: int = 10,
                      available_now: bool = True) -> StreamingQuery:
     """Keep the conversion report of the ``n`` oldest groups current as events arrive.
 
-    Joiner pairs of the cohort are kept as an exactly-once dataset; after each
-    micro-batch the report is recomputed from all pairs so far and the
-    message links, and stored per batch.
+    The stream keeps one state entry per distinct (cohort group, hub user)
+    joiner pair, so each micro-batch carries only pairs never seen before.
+    Their counts are added to the previous batch's totals (at most ``n``
+    rows) and joined to the authors of the cohort's groups, which do not
+    change while the log streams; each batch's report is stored once.
     """
-    spark = stream.sparkSession
     cohort = oldest_groups(vault.h_groups, n).select("group_id", "hk_group_id").checkpoint(eager=True)
     authors = reports.author_counts(vault, cohort).checkpoint(eager=True)
-    pairs = BatchDataset(spark, root, "joiner_pairs", "hk_group_id BIGINT, hk_user_id BIGINT")
-    snapshots = BatchDataset(
-        spark, root, "report",
-        "hk_group_id BIGINT, cnt_added_users BIGINT, cnt_users_in_group_with_messages BIGINT, group_conversion DOUBLE",
+    snapshots = BatchDataset(stream.sparkSession, root, "report", REPORT_SCHEMA)
+    users = vault.h_users.select("user_id", "hk_user_id")
+    pairs = (
+        stream.where(F.col("event") == "add")
+        .join(F.broadcast(cohort), "group_id")
+        .join(users, "user_id")
+        .select("hk_group_id", "hk_user_id")
+        .dropDuplicates()
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        adds = batch.where(F.col("event") == "add").join(F.broadcast(cohort), "group_id")
-        users = vault.h_users.select("user_id", "hk_user_id")
-        fresh = adds.select("hk_group_id", "user_id").distinct().join(users, "user_id").select("hk_group_id", "hk_user_id")
-        fresh = fresh.join(pairs.rows().select("hk_group_id", "hk_user_id"), ["hk_group_id", "hk_user_id"], "left_anti")
-        pairs.write(fresh, batch_id)
-        joiners = pairs.rows().groupBy("hk_group_id").agg(F.count(F.lit(1)).alias("cnt_added_users"))
-        report = joiners.join(authors, "hk_group_id", "left").select(
+    def update(new_pairs: DataFrame, batch_id: int) -> None:
+        earlier = snapshots.rows().where(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        before = earlier.where(F.col("batch_id") == last).select("hk_group_id", "cnt_added_users")
+        added = new_pairs.groupBy("hk_group_id").agg(F.count(F.lit(1)).alias("_new"))
+        totals = before.join(added, "hk_group_id", "full").select(
+            "hk_group_id", (F.coalesce("cnt_added_users", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("cnt_added_users")
+        )
+        report = totals.join(authors, "hk_group_id", "left").select(
             "hk_group_id", "cnt_added_users", "cnt_users_in_group_with_messages",
             ratio("cnt_users_in_group_with_messages", "cnt_added_users").alias("group_conversion"),
         )
         snapshots.write(report, batch_id)
 
-    return _writer(stream, checkpoint, available_now, None).foreachBatch(update).start()
+    return _writer(pairs, checkpoint, available_now, None).foreachBatch(update).start()
 
 
 def latest_report(spark: SparkSession, root: str) -> DataFrame:
     """The report of the latest committed micro-batch, in report order."""
-    snaps = BatchDataset(
-        spark, root, "report",
-        "hk_group_id BIGINT, cnt_added_users BIGINT, cnt_users_in_group_with_messages BIGINT, group_conversion DOUBLE",
-    ).rows()
+    snaps = BatchDataset(spark, root, "report", REPORT_SCHEMA).rows()
     last = snaps.agg(F.max("batch_id")).first()[0]
     rows = snaps.where(F.col("batch_id") == last).drop("batch_id", "attempt")
     return rows.orderBy(F.desc_nulls_last("group_conversion"), F.asc("hk_group_id"))
