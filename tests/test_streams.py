@@ -10,7 +10,6 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from vaultline.jobs import reports, streams, vault
-from vaultline.plans.incremental import IncrementalVault
 from vaultline.sources.tables import Vault, read_table
 from vaultline.streaming import queries
 from vaultline.streaming.sources import log_stream
@@ -64,7 +63,7 @@ def test_many_batches_with_restart(spark, sf0001, scratch, kind):
     landing = os.path.join(scratch, "landing")
     ck = os.path.join(scratch, "checkpoint")
     v = Vault.from_dir(spark, sf0001)
-    inc = IncrementalVault(spark, os.path.join(scratch, "vault"))
+    vault_root = os.path.join(scratch, "vault")
 
     def start():
         stream = log_stream(spark, landing, "*.parquet", max_files=1)
@@ -73,14 +72,18 @@ def test_many_batches_with_restart(spark, sf0001, scratch, kind):
         if kind == "daily":
             return queries.daily_joins(stream, scratch, ck)
         if kind == "vault":
-            return queries.vault_load(stream, inc, v.h_users, v.h_groups, ck)
+            return queries.vault_load(stream, v.h_users, v.h_groups, vault_root)
         return queries.group_conversion(stream, v, scratch, ck)
 
+    def run():
+        started = start()
+        queries.run_all_to_end(started if isinstance(started, list) else [started])
+
     _land(paths[:2], landing)
-    queries.run_to_end(start())
+    run()
     _land(paths[2:], landing)
-    queries.run_to_end(start())
-    queries.run_to_end(start())
+    run()
+    run()
 
     if kind == "dedup":
         assert_same_rows(spark.read.parquet(os.path.join(scratch, "out")), sf0001, streams.STREAM_DEDUP_EVENTS_SQL)
@@ -88,7 +91,10 @@ def test_many_batches_with_restart(spark, sf0001, scratch, kind):
         assert_same_rows(queries.daily_join_counts(spark, scratch), sf0001, streams.STREAM_DAILY_JOINS_SQL)
     elif kind == "vault":
         sql = vault.LOAD_LINK_SQL.replace(f"TIMESTAMP '{vault.VAULT_LOAD_DT}' AS load_dt, ", "")
-        assert_same_rows(inc.link().drop("load_dt"), sf0001, sql)
-        assert inc.satellite().count() == read_table(spark, sf0001, "group_log").count()
+        assert_same_rows(queries.vault_table(spark, vault_root, "link").drop("load_dt"), sf0001, sql)
+        sat = queries.vault_table(spark, vault_root, "satellite")
+        unresolved = queries.vault_table(spark, vault_root, "unresolved")
+        assert sat.count() + unresolved.count() == read_table(spark, sf0001, "group_log").count()
+        assert sat.join(queries.vault_table(spark, vault_root, "link"), "hk_l_user_group_activity", "left_anti").isEmpty()
     else:
         assert_same_rows(queries.latest_report(spark, scratch), sf0001, reports.GROUP_CONVERSION_SQL, ordered=True)

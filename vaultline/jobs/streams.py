@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultline.plans.incremental import IncrementalVault
 from vaultline.session import new_workspace
 from vaultline.sources.tables import Vault, read_table
 from vaultline.streaming import queries
@@ -38,10 +37,9 @@ def stream_daily_joins(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link and satellite kept current from the staged log as a stream; the final link."""
     ws = new_workspace(spark, "stream_vault_load")
-    vault = IncrementalVault(spark, f"{ws}/vault")
     h_users, h_groups = read_table(spark, data_dir, "h_users"), read_table(spark, data_dir, "h_groups")
-    queries.run_to_end(queries.vault_load(_log_stream(spark, data_dir), vault, h_users, h_groups, f"{ws}/checkpoint"))
-    return vault.link()
+    queries.run_all_to_end(queries.vault_load(_log_stream(spark, data_dir), h_users, h_groups, ws))
+    return queries.vault_table(spark, ws, "link")
 
 
 def stream_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

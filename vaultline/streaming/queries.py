@@ -15,7 +15,9 @@ from vaultline.functions.arithmetic import ratio
 from vaultline.functions.calendar import epoch_micros
 from vaultline.operators.ranking import oldest_groups
 from vaultline.plans import reports, staging
-from vaultline.plans.incremental import IncrementalVault
+from vaultline.functions.audit import DEFAULT_LOAD_SRC
+from vaultline.operators.quality import missing_hub_keys
+from vaultline.operators.vault_joins import LINK_KEY, hub_lookup, link_key
 from vaultline.sources.csv_objects import bind_by_header, numbered_lines, relative_key
 from vaultline.sources.tables import Vault
 from vaultline.streaming.sinks import BatchDataset
@@ -78,17 +80,46 @@ def daily_join_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def vault_load(stream: DataFrame, vault: IncrementalVault, h_users: DataFrame, h_groups: DataFrame,
-               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep link and satellite current: each micro-batch is one exactly-once incremental load."""
+def vault_load(stream: DataFrame, h_users: DataFrame, h_groups: DataFrame, root: str,
+               available_now: bool = True) -> list[StreamingQuery]:
+    """Keep link and satellite current as staged events stream in.
+
+    Three queries over the same stream, each with its own checkpoint and an
+    exactly-once Parquet sink below ``root``: the satellite gets every
+    resolved row, ``unresolved`` every row whose user or group has no hub
+    row, and the link the first row of each (hk_user_id, hk_group_id) pair,
+    deduplicated in the state store.  A pair's link row carries the time of
+    the micro-batch that first brought it.  The pair state is as large as the
+    link itself and lives in the checkpointed state store, not in memory of
+    one task.
+    """
+    root = root.rstrip("/")
+    resolved = hub_lookup(stream, h_users, h_groups)
+    ok = F.col("hk_user_id").isNotNull() & F.col("hk_group_id").isNotNull()
+    sat = resolved.where(ok).select(
+        link_key().alias(LINK_KEY), "user_id_from", "event", F.col("datetime").alias("event_dt"),
+        F.localtimestamp().alias("load_dt"), F.lit(DEFAULT_LOAD_SRC).alias("load_src"),
+    )
+    bad = missing_hub_keys(resolved)
+    link = resolved.where(ok).select("hk_user_id", "hk_group_id").dropDuplicates().select(
+        link_key().alias(LINK_KEY), "hk_user_id", "hk_group_id",
+        F.localtimestamp().alias("load_dt"), F.lit(DEFAULT_LOAD_SRC).alias("load_src"),
+    )
+    started = []
+    for name, rows in (("satellite", sat), ("unresolved", bad), ("link", link)):
+        writer = _writer(rows, f"{root}/_checkpoints/{name}", available_now, None).format("parquet")
+        started.append(writer.start(f"{root}/{name}"))
+    return started
+
+
+def run_all_to_end(started: list[StreamingQuery]) -> None:
+    for q in started:
+        run_to_end(q)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        stamp = batch.sparkSession.sql("SELECT localtimestamp() AS t").first()["t"].replace(microsecond=0)
-        vault.load(f"batch-{batch_id}", batch, h_users, h_groups, str(stamp))
-        batch.unpersist()
 
-    return _writer(stream, checkpoint, available_now, None).foreachBatch(load).start()
+def vault_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows a streaming vault load committed to ``name`` (link, satellite or unresolved)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
 REPORT_SCHEMA = "hk_group_id BIGINT, cnt_added_users BIGINT, cnt_users_in_group_with_messages BIGINT, group_conversion DOUBLE"
