@@ -111,3 +111,30 @@ def test_late_rows_chunks_agree(spark, sf0001):
 def test_added_jobs_match_sql(spark, request, scale, job, sql):
     data_dir = request.getfixturevalue(scale)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_spans_of_a_pair_cut_across_many_partitions(spark):
+    # Made-up log for the test: one pair with thousands of events next to small pairs.
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(3000):
+        kind = "add" if (i // 3) % 2 == 0 else "leave"
+        rows.append((4, 1, None, kind, base + dt.timedelta(minutes=i)))
+    for g in range(5, 40):
+        rows.append((g, 2, None, "add", base))
+        rows.append((g, 2, None, "leave", base + dt.timedelta(days=g)))
+    log = spark.createDataFrame(rows, "group_id bigint, user_id bigint, user_id_from bigint, event string, datetime timestamp_ntz")
+    expected = []
+    pairs = {}
+    for g, u, _, e, ts in rows:
+        pairs.setdefault((g, u), []).append((ts, e))
+    for (g, u), ev in pairs.items():
+        expected += [(g, u, a, b) for a, b in _replay(ev)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1", "7", "64"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            got = sorted((r.group_id, r.user_id, r.joined_at, r.left_at) for r in ms.membership_spans(log).collect())
+            assert got == sorted(expected), n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

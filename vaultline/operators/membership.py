@@ -44,18 +44,54 @@ def membership_spans(log: DataFrame) -> DataFrame:
     The state after an event is the event's own kind, so a join opens a span
     exactly when the event before it is a leave or there is none, and the span
     closes at the first leave after it.
+
+    Events are range-partitioned in (group, user, time) order, so a pair with
+    a very large number of events is cut into slices on several partitions.
+    Each (partition, pair) slice is replayed locally; only pairs cut by a
+    partition boundary (at most two per partition, a bounded table) need the
+    last event before their slice and the first leave after it, taken from
+    the neighbouring slices.
     """
     events = membership_events(log)
-    order = Window.partitionBy(*PAIR).orderBy(F.asc("datetime"), F.desc("is_leave"))
-    after = order.rowsBetween(1, Window.unboundedFollowing)
-    marked = events.withColumns(
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.asc("group_id"), F.asc("user_id"), F.asc("datetime"), F.desc("is_leave")]
+    ranged = events.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+
+    slice_ = Window.partitionBy("_part", *PAIR).orderBy("_seq")
+    local = tagged.withColumns(
         {
-            "_prev_leave": F.lag("is_leave").over(order),
-            "_next_leave": F.min(F.when(F.col("is_leave"), F.col("datetime"))).over(after),
+            "_prev_leave": F.lag("is_leave").over(slice_),
+            "_next_leave": F.min(F.when(F.col("is_leave"), F.col("datetime"))).over(
+                slice_.rowsBetween(1, Window.unboundedFollowing)
+            ),
         }
     )
-    opening = marked.where(~F.col("is_leave") & (F.col("_prev_leave").isNull() | F.col("_prev_leave")))
-    return opening.select(*PAIR, F.col("datetime").alias("joined_at"), F.col("_next_leave").alias("left_at"))
+
+    ends = tagged.groupBy("_part").agg(
+        F.min(F.struct(*PAIR)).alias("_first"), F.max(F.struct(*PAIR)).alias("_last")
+    )
+    edge_pairs = ends.select("_part", "_first.*").unionByName(ends.select("_part", "_last.*")).distinct()
+    edge_rows = tagged.join(F.broadcast(edge_pairs), ["_part", *PAIR], "left_semi")
+    slices = edge_rows.groupBy("_part", *PAIR).agg(
+        F.max_by("is_leave", "_seq").alias("_last_leave"),
+        F.min(F.when(F.col("is_leave"), F.col("datetime"))).alias("_first_leave"),
+    )
+    across = Window.partitionBy(*PAIR).orderBy("_part")
+    fixes = slices.select(
+        "_part", *PAIR,
+        F.lag("_last_leave").over(across).alias("_prev_slice_leave"),
+        F.min("_first_leave").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later_leave"),
+    )
+    fixed = local.join(F.broadcast(fixes), ["_part", *PAIR], "left").select(
+        *PAIR,
+        "datetime",
+        "is_leave",
+        F.coalesce("_prev_leave", "_prev_slice_leave").alias("_prev"),
+        F.coalesce("_next_leave", "_later_leave").alias("_next"),
+    )
+    opening = fixed.where(~F.col("is_leave") & (F.col("_prev").isNull() | F.col("_prev")))
+    return opening.select(*PAIR, F.col("datetime").alias("joined_at"), F.col("_next").alias("left_at"))
 
 
 def rejoin_counts(spans: DataFrame) -> DataFrame:
