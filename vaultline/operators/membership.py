@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.calendar import epoch_micros, epoch_seconds
+from vaultline.operators.ranking import ranged_rows
 
 JOIN_EVENTS = ("add", "create")
 LEAVE = "leave"
@@ -53,10 +54,8 @@ def membership_spans(log: DataFrame) -> DataFrame:
     the neighbouring slices.
     """
     events = membership_events(log)
-    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.asc("group_id"), F.asc("user_id"), F.asc("datetime"), F.desc("is_leave")]
-    ranged = events.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    tagged = ranged_rows(events, order, "membership-events")
 
     slice_ = Window.partitionBy("_part", *PAIR).orderBy("_seq")
     local = tagged.withColumns(

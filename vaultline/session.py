@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,3 +44,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written below the shared root and read back.
+
+    Everything built on the result sees the same rows however often it is
+    evaluated and whichever executors are lost, and its plan starts at a scan.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
