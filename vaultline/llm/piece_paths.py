@@ -15,9 +15,9 @@ their row.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush, nsmallest
 from itertools import accumulate, chain
 
 import numpy as np
@@ -47,39 +47,42 @@ class Lattice:
         """The ``n`` best paths (fewer if there are no more), best first."""
         find, size = self.pieces.get, len(part)
         # For each position, the pieces that end there: score of the best path
-        # through the piece, where it starts, its own score and its ids.
-        edges: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        # through the piece, where it starts, and its own score and ids.
+        edges: list[list[tuple[float, int, tuple]]] = [[] for _ in range(size + 1)]
         reach = 0.0
         for start in range(size):
             for end in range(start + 1, size + 1):
                 piece = find(part[start:end])
-                if piece is None:
-                    break
                 if piece:
-                    edges[end].append((reach + piece[0], start, *piece))
+                    edges[end].append((reach + piece[0], start, piece))
+                elif piece is None:
+                    break
+            ending = edges[start + 1]
             if not find(part[start]):
-                spelled = tuple(self.vocabulary.byte_ids[b] for b in part[start].encode())
-                edges[start + 1].append((reach + self.unknown, start, self.unknown, spelled))
-            edges[start + 1].sort(reverse=True)
-            reach = edges[start + 1][0][0]
+                spelled = self.unknown, tuple(self.vocabulary.byte_ids[b] for b in part[start].encode())
+                ending.append((reach + self.unknown, start, spelled))
+            if len(ending) > 1:
+                ending.sort(reverse=True)
+            reach = ending[0][0]
         # Backwards: estimate of the whole path, tie-breaker, position, which of
         # its edges comes next, and the score and pieces from there to the end.
         queue, made, found = [(-reach, 0, size, 0, 0.0, None)], 0, []
         while queue and len(found) < n:
-            estimate, _, at, choice, score, tail = heapq.heappop(queue)
+            estimate, _, at, choice, score, tail = heappop(queue)
             while at:
                 # The best edge keeps the estimate, so it is followed at once;
                 # the next best one waits in the queue.
-                if choice + 1 < len(edges[at]):
+                ending = edges[at]
+                if choice + 1 < len(ending):
                     made += 1
-                    heapq.heappush(queue, (-(edges[at][choice + 1][0] + score), made, at, choice + 1, score, tail))
-                _, at, gain, ids = edges[at][choice]
-                score, tail, choice = score + gain, (ids, tail), 0
-            ids = []
+                    heappush(queue, (-(ending[choice + 1][0] + score), made, at, choice + 1, score, tail))
+                _, at, piece = ending[choice]
+                score, tail, choice = score + piece[0], (piece[1], tail), 0
+            ids = ()
             while tail:
-                ids.extend(tail[0])
+                ids += tail[0]
                 tail = tail[1]
-            found.append((-estimate, tuple(ids)))
+            found.append((-estimate, ids))
         return found
 
 
@@ -92,11 +95,11 @@ def join_paths(parts: list[list[Path]], losses: list[float], n: int) -> list[tup
     can be among them.
     """
     chosen: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-    for i in heapq.nsmallest(n - 1, range(len(parts)), key=losses.__getitem__):
+    for i in nsmallest(n - 1, range(len(parts)), key=losses.__getitem__):
         if losses[i] < math.inf:
             options = [(parts[i][0][0] - score, k) for k, (score, _) in enumerate(parts[i])]
             joint = [(a + b, {**taken, i: k} if k else taken) for a, taken in chosen for b, k in options]
-            chosen = heapq.nsmallest(n, joint, key=lambda x: x[0])
+            chosen = nsmallest(n, joint, key=lambda x: x[0])
     return chosen
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -10,6 +11,8 @@ from itertools import chain
 import sentencepiece
 
 SPACE_MARK = "▁"
+#: Latin letters, and the signs of ASCII, as ranges for patterns.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
 #: Parts whose result a task remembers at least before it drops the older ones.
 REMEMBERED = 250_000
 
@@ -47,7 +50,14 @@ class Vocabulary:
             raise ValueError("the model has pieces that reach over a space")
         # Characters that only stand alone end a part, too.
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in joined))
-        self.part = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}{alone}]*|[^{SPACE_MARK}{alone}]+" + (f"|[{alone}]" if alone else ""))
+        if not alone:
+            raise ValueError("the model has pieces that reach over a line")
+        # So does a letter before a sign, unless a piece holds both.
+        mixed = any(re.search(f"[{LETTERS}][{SIGNS}]", p) for p in joined)
+        ends = "" if mixed else f"(?![{SIGNS}])"
+        self.part = re.compile(
+            f"(?=[^{alone}]){SPACE_MARK}*+(?:[^{SPACE_MARK}{alone}{LETTERS}]++|[{LETTERS}]++{ends})*+[{LETTERS}]*+|[{alone}]"
+        )
 
     def parts(self, text: str) -> list[str]:
         """The text with spaces marked, cut so that every piece lies in one part."""
@@ -76,3 +86,5 @@ class Remembered(dict):
             new -= again
         ordered = list(new)
         self.update(zip(ordered, self.compute(ordered)))
+        # Else the garbage collector would look through all of it again and again.
+        gc.freeze()
