@@ -125,7 +125,7 @@ def _last_bin(docs: DataFrame, wanted: DataFrame, bin_: Column) -> DataFrame:
 
 
 def _drawn(rows: DataFrame, id_col: str, most: float) -> DataFrame:
-    """Adds whole, the sure copies, and order, the place in line for one more (null: none)."""
+    """Adds whole, the sure copies, and the place in line for one more: order, and its bins (null: none)."""
     rate = F.least(F.lit(float(most)), F.exp(F.least(F.col("tilt") * F.col("size") / F.col("scale"), F.lit(700.0))))
     draw = F.pmod(F.xxhash64(id_col, "source_key", "size"), F.lit(1 << 40)) / float(1 << 40)
     ratio = draw / F.col("part")
@@ -133,26 +133,24 @@ def _drawn(rows: DataFrame, id_col: str, most: float) -> DataFrame:
         rows.withColumn("rate", F.coalesce(rate, F.lit(0.0)))
         .withColumn("whole", F.floor("rate").cast("long"))
         .withColumn("part", F.col("rate") - F.col("whole"))
-        .withColumn("order", F.when(F.col("part") > 0, ratio / (1 + ratio)))
+        .withColumn("order", F.when(F.col("part") > 0, ratio / (1 + ratio) * BINS))
+        .withColumn("coarse", F.floor("order"))
+        .withColumn("fine", F.floor((F.col("order") - F.col("coarse")) * BINS))
     )
 
 
-COARSE = F.floor(F.col("order") * BINS)
-FINE = F.floor((F.col("order") * BINS - F.floor(F.col("order") * BINS)) * BINS)
-
-
 def fit_mix(sized: DataFrame, id_col: str, weights: tuple[float, ...], share: float, most: float, tolerance: float) -> DataFrame:
     """What decides the copies, a row per source: sizes, target, tilt and the end of the line."""
     targets = materialize(source_targets(sized, weights, share, most), "source-targets")
     cells = materialize(sized.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n")), "size-cells")
     sources = materialize(targets.join(_solve_tilts(cells, targets, most, tolerance), "source_key", "left"), "source-tilts")
     rated = _drawn(sized.join(sources, "source_key"), id_col, most)
-    rated = materialize(rated.select("source_key", "size", "target", "whole", "order"), "document-rates")
+    rated = materialize(rated.select("source_key", "size", "target", "whole", "coarse", "fine"), "document-rates")
     wanted = rated.groupBy("source_key").agg((F.first("target") - F.sum(F.col("whole") * F.col("size"))).alias("wanted"))
-    partly = rated.where(F.col("order").isNotNull() & (F.col("size") > 0))
-    first = materialize(_last_bin(partly, wanted, COARSE).withColumnRenamed("bin", "at"), "mix-bins")
-    close = partly.join(first.select("source_key", "at"), "source_key").where(COARSE == F.col("at"))
-    second = _last_bin(close, first.select("source_key", "wanted"), FINE)
+    partly = rated.where(F.col("coarse").isNotNull() & (F.col("size") > 0))
+    first = materialize(_last_bin(partly, wanted, F.col("coarse")).withColumnRenamed("bin", "at"), "mix-bins")
+    close = partly.join(first.select("source_key", "at"), "source_key").where("coarse = at")
+    second = _last_bin(close, first.select("source_key", "wanted"), F.col("fine"))
     # The bin in which the words run out is taken if that comes nearer to the target.
     cut = F.col("bin") + F.when(F.col("wanted") * 2 >= F.col("words"), 1).otherwise(0)
     bounds = first.select("source_key", "at").join(second, "source_key").select("source_key", "at", cut.alias("cut"))
@@ -160,8 +158,8 @@ def fit_mix(sized: DataFrame, id_col: str, weights: tuple[float, ...], share: fl
 
 
 def _copies(rows: DataFrame, mix: DataFrame, id_col: str, most: float) -> DataFrame:
-    more = F.col("at").isNull() | (COARSE < F.col("at")) | ((COARSE == F.col("at")) & (FINE < F.col("cut")))
-    copies = F.col("whole") + F.when(F.col("order").isNotNull() & more, 1).otherwise(0)
+    more = F.expr("at IS NULL OR coarse < at OR (coarse = at AND fine < cut)")
+    copies = F.col("whole") + F.when(F.col("coarse").isNotNull() & more, 1).otherwise(0)
     return _drawn(rows.join(mix, "source_key"), id_col, most).withColumn("copies", copies.cast("long"))
 
 
