@@ -68,7 +68,7 @@ def test_many_batches_with_restart(spark, sf0001, scratch, kind):
     def start():
         stream = log_stream(spark, landing, "*.parquet", max_files=1)
         if kind == "dedup":
-            return queries.dedup_events(stream, os.path.join(scratch, "out"), ck)
+            return queries.dedup_events(stream, scratch, ck)
         if kind == "daily":
             return queries.daily_joins(stream, scratch, ck)
         if kind == "vault":
@@ -79,14 +79,15 @@ def test_many_batches_with_restart(spark, sf0001, scratch, kind):
         started = start()
         queries.run_all_to_end(started if isinstance(started, list) else [started])
 
-    _land(paths[:2], landing)
+    # Later chunks land first, so that most rows arrive out of order.
+    _land(paths[4:], landing)
     run()
-    _land(paths[2:], landing)
+    _land(paths[:4], landing)
     run()
     run()
 
     if kind == "dedup":
-        assert_same_rows(spark.read.parquet(os.path.join(scratch, "out")), sf0001, streams.STREAM_DEDUP_EVENTS_SQL)
+        assert_same_rows(queries.deduplicated_events(spark, scratch), sf0001, streams.STREAM_DEDUP_EVENTS_SQL)
     elif kind == "daily":
         assert_same_rows(queries.daily_join_counts(spark, scratch), sf0001, streams.STREAM_DAILY_JOINS_SQL)
     elif kind == "vault":

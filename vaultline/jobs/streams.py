@@ -23,8 +23,8 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged log as a stream with exact repeats dropped; the output read back."""
     ws = new_workspace(spark, "stream_dedup_events")
-    queries.run_to_end(queries.dedup_events(_log_stream(spark, data_dir), f"{ws}/out", f"{ws}/checkpoint"))
-    return spark.read.parquet(f"{ws}/out")
+    queries.run_to_end(queries.dedup_events(_log_stream(spark, data_dir), ws, f"{ws}/checkpoint"))
+    return queries.deduplicated_events(spark, ws)
 
 
 def stream_daily_joins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,3 @@ def stage_objects(wh: Warehouse, base_uri: str, keys: list[str], table: str = "g
     staged = storage.staging_refresh(wh, accepted, table)
     loaded = staged.count()
     return StageResult(staged, wh.table(rejects_table), loaded)
-
-
-def all_object_keys(spark: SparkSession, base_uri: str, pattern: str = "**/*.csv") -> list[str]:
-    """Keys of the objects under ``base_uri`` matching ``pattern`` (a listing, not a read)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
-    listing = files.load(base_uri).select(F.col("path"))
-    from vaultline.sources.csv_objects import relative_key
-
-    return sorted(r["k"] for r in listing.select(relative_key(F.col("path"), base_uri).alias("k")).collect())

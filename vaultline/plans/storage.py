@@ -283,7 +283,3 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     _claim(path)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
     return df.sparkSession.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
-
-
-def read_back_checked(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

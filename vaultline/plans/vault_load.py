@@ -171,9 +171,20 @@ def load_link(
     The rows are computed and written once, to a pending table; the checks
     read its key columns, and only then does it replace the link.  The table
     is bucketed and sorted on the link key and partitioned by load day.
+    Staged rows whose user or group no hub knows are kept in
+    ``<table>_unresolved``.
     """
     rows = with_load_date(link_rows(staging, h_users, h_groups, load_stamp(load_dt)))
-    wh.publish(table, rows, LINK_SCHEMA, check_link, ("load_date",), (LINK_KEY,), (LINK_KEY,), buckets)
+
+    def check(written: DataFrame) -> None:
+        check_link(written)
+        hubs = {"link_user_fk": (h_users, "hk_user_id"), "link_group_fk": (h_groups, "hk_group_id")}
+        _raise_if({n: written.select(k).join(hub, k, "left_anti").count() for n, (hub, k) in hubs.items()}, "link")
+
+    wh.publish(table, rows, LINK_SCHEMA, check, ("load_date",), (LINK_KEY,), (LINK_KEY,), buckets)
+    left_out = unresolved_rows(staging, h_users, h_groups)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in left_out.schema)
+    wh.publish(f"{table}_unresolved", left_out, columns, lambda written: None)
     return wh.table(table).select(*LINK_COLUMNS)
 
 
@@ -213,7 +224,7 @@ def load_vault(
     stamp = load_stamp(load_dt)
     link = load_link(wh, staging, h_users, h_groups, stamp, buckets)
     load_satellite(wh, staging, h_users, h_groups, link, stamp, buckets)
-    return VaultLoad(wh, "l_user_group_activity", "s_auth_history", unresolved_rows(staging, h_users, h_groups))
+    return VaultLoad(wh, "l_user_group_activity", "s_auth_history", wh.table("l_user_group_activity_unresolved"))
 
 
 def new_hub_rows(

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-MAX_COLUMNS = 256
 
 
 def _field_schema(width: int) -> str:
@@ -65,8 +64,14 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return numbered_lines(raw)
 
 
+def most_fields(lines: DataFrame) -> int:
+    """An upper bound on the fields of any line: its commas plus one."""
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    return (lines.agg(F.max(commas)).first()[0] or 0) + 1
+
+
 def header_positions(lines: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
-    """Per object, the 1-based position of each wanted name in its header line.
+    """Per object, the 1-based position of each wanted name in its header line, and the last of all.
 
     Header lines are one short row per object, so they are read in one small
     action (the caller already holds the list of objects) and parsed with the
@@ -80,11 +85,11 @@ def header_positions(lines: DataFrame, names: list[str]) -> tuple[DataFrame, int
         if any(n not in header for n in names):
             bad.append(r["path"])
             continue
-        mapping.append((r["path"], len(header), [header.index(n) + 1 for n in names]))
+        mapping.append((r["path"], [header.index(n) + 1 for n in names]))
     if bad:
         raise ValueError(f"objects lack a header column among {names}: {bad[:5]}")
-    width = max([w for _, w, _ in mapping] + [len(names)])
-    return spark.createDataFrame(mapping, "path STRING, _width INT, _pos ARRAY<INT>"), width
+    width = max([len(names), *(max(places) for _, places in mapping)])
+    return spark.createDataFrame(mapping, "path STRING, _pos ARRAY<INT>"), width
 
 
 def bind_by_header(lines: DataFrame, names: list[str]) -> DataFrame:
@@ -92,13 +97,11 @@ def bind_by_header(lines: DataFrame, names: list[str]) -> DataFrame:
 
     Returns ``path``, ``line_no`` (data lines from 1) and one string column per
     name, with CSV quoting undone and text otherwise as in the line.  Fields a
-    short line lacks are NULL.  Raises if some object's header lacks a name.
+    short line lacks are NULL and surplus ones are ignored.  Raises if some object's header lacks a name.
     """
     positions, width = header_positions(lines, names)
-    if width > MAX_COLUMNS:
-        raise ValueError(f"headers have {width} columns, more than the {MAX_COLUMNS} supported")
     schema = _field_schema(width)
-    options = {**CSV_OPTIONS, "maxColumns": str(width + 1)}
+    options = {**CSV_OPTIONS, "maxColumns": str(max(width, most_fields(lines)) + 1)}
     data = lines.where(F.col("line_idx") > 0).select(
         "path", F.col("line_idx").alias("line_no"), F.from_csv("value", schema, options).alias("_p")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.functions.arithmetic import ratio
-from vaultline.functions.calendar import epoch_micros
 from vaultline.operators.ranking import oldest_groups
 from vaultline.plans import reports, staging
 from vaultline.functions.audit import DEFAULT_LOAD_SRC
@@ -22,13 +21,8 @@ from vaultline.sources.csv_objects import bind_by_header, numbered_lines, relati
 from vaultline.sources.tables import Vault
 from vaultline.streaming.sinks import BatchDataset
 
-LATE_TOLERANCE = "73 hours"
 LOG_COLUMNS = ["group_id", "user_id", "user_id_from", "event", "datetime"]
-
-
-def with_event_time(stream: DataFrame, ts_col: str = "datetime") -> DataFrame:
-    """Add ``_event_time``: the zone-less time read as UTC, so watermarks see no DST gaps."""
-    return stream.withColumn("_event_time", F.timestamp_micros(epoch_micros(ts_col)))
+LOG_SCHEMA = "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, datetime TIMESTAMP_NTZ"
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -42,42 +36,48 @@ def _writer(stream: DataFrame, checkpoint: str, available_now: bool, interval: s
     return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "0 seconds")
 
 
-def dedup_events(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each distinct event once, dropping later exact repeats.
+def dedup_events(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each distinct event once, however late or out of order it arrives.
 
-    State is kept per distinct event and released once the watermark (three
-    days behind the latest event time, the longest a row may arrive late)
-    passes it; a repeat arriving after that is older than the watermark and is
-    dropped as late, so none gets through.
+    A batch keeps the events that no earlier batch has written.  Only written
+    files whose times overlap the batch's are read for that, so the cost of a
+    batch follows the span of its events and not the length of the stream.
     """
-    timed = with_event_time(stream).withWatermark("_event_time", LATE_TOLERANCE)
-    distinct = timed.dropDuplicates([*LOG_COLUMNS, "_event_time"]).drop("_event_time")
-    return _writer(distinct, checkpoint, available_now, None).format("parquet").start(sink)
+    events = BatchDataset(stream.sparkSession, root, "events", LOG_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("datetime"), F.max("datetime")).first()
+        written = events.rows().where(F.col("datetime").isNull() | F.col("datetime").between(F.lit(first), F.lit(last)))
+        same = [batch[c].eqNullSafe(written[c]) for c in LOG_COLUMNS]
+        events.write(batch.select(*LOG_COLUMNS).distinct().join(written, same, "left_anti"), batch_id)
+
+    return _writer(stream, checkpoint, available_now, None).foreachBatch(write).start()
+
+
+def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
+    return BatchDataset(spark, root, "events", LOG_SCHEMA).rows().select(*LOG_COLUMNS)
 
 
 def daily_joins(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running count of ``'add'`` rows per group and day, accepting rows three days late.
+    """Running count of ``'add'`` rows per group and day, however late they arrive.
 
-    Counts are updated per micro-batch and appended as a changelog; day windows
-    whose end falls behind the watermark are final and leave the state.
+    Every micro-batch appends its own counts; readers add them up.
     """
-    adds = with_event_time(stream.where(F.col("event") == "add")).withWatermark("_event_time", LATE_TOLERANCE)
-    counts = adds.groupBy("group_id", F.window("_event_time", "1 day").alias("day")).agg(F.count(F.lit(1)).alias("n_add"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / 86_400_000_000).cast("int"))
-    out = counts.select("group_id", day.alias("event_date"), "n_add")
-    changes = BatchDataset(stream.sparkSession, root, "daily_joins", "group_id BIGINT, event_date DATE, n_add BIGINT")
-    return (
-        _writer(out, checkpoint, available_now, None)
-        .outputMode("update")
-        .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
-        .start()
-    )
+    counts = BatchDataset(stream.sparkSession, root, "daily_joins", DAILY_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date("datetime").alias("event_date")
+        counts.write(batch.groupBy("group_id", day).agg(F.count(F.lit(1)).alias("n_add")), batch_id)
+
+    return _writer(stream.where(F.col("event") == "add"), checkpoint, available_now, None).foreachBatch(write).start()
+
+
+DAILY_SCHEMA = "group_id BIGINT, event_date DATE, n_add BIGINT"
 
 
 def daily_join_counts(spark: SparkSession, root: str) -> DataFrame:
-    return BatchDataset(spark, root, "daily_joins", "group_id BIGINT, event_date DATE, n_add BIGINT").latest(
-        ["group_id", "event_date"]
-    )
+    changes = BatchDataset(spark, root, "daily_joins", DAILY_SCHEMA).rows()
+    return changes.groupBy("group_id", "event_date").agg(F.sum("n_add").alias("n_add"))
 
 
 def vault_load(stream: DataFrame, h_users: DataFrame, h_groups: DataFrame, root: str,
