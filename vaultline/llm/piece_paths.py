@@ -17,14 +17,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vaultline.llm.pieces import Remembered, Vocabulary, model_bytes
+from vaultline.llm.pieces import SPACE_MARK, Remembered, Vocabulary, model_bytes
 from vaultline.llm.texts import map_texts
 
 Path = tuple[float, tuple[int, ...]]
@@ -71,9 +72,9 @@ class Lattice:
             estimate, _, at, choice, score, tail = heappop(queue)
             while at:
                 # The best edge keeps the estimate, so it is followed at once;
-                # the next best one waits in the queue.
+                # the next best one waits in the queue, if another path is wanted.
                 ending = edges[at]
-                if choice + 1 < len(ending):
+                if choice + 1 < len(ending) and len(found) + 1 < n:
                     made += 1
                     heappush(queue, (-(ending[choice + 1][0] + score), made, at, choice + 1, score, tail))
                 _, at, piece = ending[choice]
@@ -109,6 +110,24 @@ def spell(ids: Iterable[int], surface: list[bytes]) -> str:
     return text[1:] if text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def remembered_paths(model: bytes, n: int) -> tuple[Vocabulary, Remembered]:
+    """The vocabulary; and by part, its best paths, what the second loses, and whether the best decodes to the part.
+
+    A worker process keeps them for the tasks that follow.
+    """
+    vocabulary = Vocabulary(model)
+    lattice = Lattice(vocabulary)
+
+    def compute(new: list[str]) -> Iterator[tuple]:
+        for part in new:
+            paths = lattice.best_paths(part, n)
+            spelled = b"".join(map(vocabulary.surface.__getitem__, paths[0][1]))
+            yield paths, paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf, spelled == part.replace(SPACE_MARK, " ").encode()
+
+    return vocabulary, Remembered(compute)
+
+
 def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The best segmentations of every document.
 
@@ -120,33 +139,34 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
     data = model_bytes(model)
 
     def prepare():
-        vocabulary = Vocabulary(data)
-        lattice = Lattice(vocabulary)
-
-        def compute(new: list[str]) -> Iterator[tuple]:
-            for part in new:
-                paths = lattice.best_paths(part, n_best)
-                yield paths[0][1], paths[0][0], paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf, paths
-
-        known = Remembered(compute)
+        vocabulary, known = remembered_paths(data, n_best)
 
         def encode(texts: list[str | None]) -> dict[str, list | pa.Array]:
             parts = [vocabulary.parts(t or "") for t in texts]
-            known.learn(parts)
-            scores, others, lengths, ids, lossless = [], [], [], [], []
+            # Most parts come up again and again, so each is looked up once for all texts.
+            number = {part: i for i, part in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+            known.learn([number])
+            paths, losses, exact = zip(*map(known.__getitem__, number)) if number else ((), (), ())
+            gains = np.array([p[0][0] for p in paths], float)
+            losses, exact = np.array(losses, float), np.array(exact, bool)
+            lengths = np.array([len(p[0][1]) for p in paths], np.int64)
+            best = np.fromiter(chain.from_iterable(p[0][1] for p in paths), np.int32)
+            starts = np.cumsum(lengths) - lengths
+            scores, others, ids, lossless = [], [], [np.empty(0, np.int32)], []
             for text_, own in zip(texts, parts):
-                best, gains, losses, paths = zip(*map(known.__getitem__, own)) if own else ((), (), (), ())
-                ids.append(np.fromiter(chain.from_iterable(best), np.int32))
-                lengths.append(len(ids[-1]))
-                lossless.append(spell(chain.from_iterable(best), vocabulary.surface) == (text_ or ""))
-                scores.append(float(sum(gains)))
+                at = np.fromiter(map(number.__getitem__, own), np.int64, len(own))
+                ends = np.cumsum(lengths[at])
+                ids.append(best[np.repeat(starts[at] - ends + lengths[at], lengths[at]) + np.arange(ends[-1] if own else 0)])
+                lossless.append(bool(exact[at].all()) and SPACE_MARK not in (text_ or ""))
+                scores.append(float(gains[at].sum()))
                 others.append([])
-                choices = join_paths(paths, losses, n_best)[1:]
-                ends = list(accumulate(map(len, best))) if choices else []
-                for loss, taken in choices:
-                    edits = [{"first": ends[i] - len(best[i]), "until": ends[i], "ids": paths[i][k][1]} for i, k in sorted(taken.items())]
+                # Only the n - 1 parts that lose least can take another path.
+                near = np.argsort(losses[at], kind="stable")[: n_best - 1].tolist()
+                for loss, taken in join_paths([paths[at[i]] for i in near], losses[at[near]].tolist(), n_best)[1:]:
+                    changed = sorted((near[i], k) for i, k in taken.items())
+                    edits = [{"first": int(ends[i] - lengths[at[i]]), "until": int(ends[i]), "ids": paths[at[i]][k][1]} for i, k in changed]
                     others[-1].append({"score": scores[-1] - loss, "edits": edits})
-            offsets = pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32))
+            offsets = pa.array(np.cumsum([len(x) for x in ids]).astype(np.int32))
             pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
             return {"pieces": pieces, "score": scores, "others": others, "lossless": lossless}
 

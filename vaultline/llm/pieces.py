@@ -85,6 +85,8 @@ class Remembered(dict):
             self.update((p, self.older[p]) for p in again)
             new -= again
         ordered = list(new)
+        # The results hold no cycles; without this, the garbage collector would look through them again and again.
+        gc.disable()
         self.update(zip(ordered, self.compute(ordered)))
-        # Else the garbage collector would look through all of it again and again.
         gc.freeze()
+        gc.enable()

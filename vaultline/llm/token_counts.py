@@ -68,7 +68,6 @@ class PairMerger:
         total = np.zeros(len(parts), np.int64)
         unknown = codes[~known]
         np.add.at(total, part[~known], 1 + (unknown > 0x7F) + (unknown > 0x7FF) + (unknown > 0xFFFF))
-        symbol, part = symbol[known | True], part
         rank, made = self._pairs(symbol, part)
         while len(symbol):
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
