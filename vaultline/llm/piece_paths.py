@@ -39,45 +39,85 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        # Beginnings of pieces are there too, with nothing, so that a search knows when to stop.
-        self.pieces: dict[str, tuple] = {p[:end]: () for p in vocabulary.ids for end in range(1, len(p))}
-        self.pieces |= {p: (vocabulary.scores[p], (i,)) for p, i in vocabulary.ids.items()}
+        self.pieces = {p: (vocabulary.scores[p], (i,)) for p, i in vocabulary.ids.items()}
+        self.longest = max(map(len, self.pieces))
         self.unknown = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self.characters = {p for p in self.pieces if len(p) == 1}
+        # By character, what can follow and the piece that ends here, if any.
+        self.tree: dict[str, list] = {}
+        for text, piece in self.pieces.items():
+            following, node = self.tree, None
+            for c in text:
+                node = following.setdefault(c, [{}, None])
+                following = node[0]
+            node[1] = piece
+
+    def spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """A character without a piece, in bytes."""
+        return self.unknown, tuple(self.vocabulary.byte_ids[b] for b in character.encode())
+
+    def reach(self, part: str) -> tuple[list[float], list[float], list[tuple]]:
+        """For each position: the best score to it, the score by its next best piece, and where its best piece starts and that piece."""
+        size = len(part)
+        best, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [()] * (size + 1)
+        best[0] = 0.0
+        strange = not self.characters.issuperset(part)
+        for start in range(size):
+            here, following = best[start], self.tree
+            if strange and part[start] not in self.characters:
+                piece = self.spelled(part[start])
+                second[start + 1], best[start + 1] = sorted((best[start + 1], here + piece[0]))
+                if best[start + 1] == here + piece[0]:
+                    back[start + 1] = start, piece
+            for end, c in enumerate(part[start : start + self.longest], start + 1):
+                node = following.get(c)
+                if node is None:
+                    break
+                following, piece = node
+                if piece:
+                    score = here + piece[0]
+                    if score >= best[end]:
+                        second[end], best[end], back[end] = best[end], score, (start, piece)
+                    elif score > second[end]:
+                        second[end] = score
+        return best, second, back
+
+    def best_path(self, part: str) -> tuple[tuple[int, ...], float, float]:
+        """The ids and score of the best path, and how much less the next one scores."""
+        best, second, back = self.reach(part)
+        at, loss, pieces = len(part), math.inf, []
+        while at:
+            loss = min(loss, best[at] - second[at])
+            at, piece = back[at]
+            pieces.append(piece[1])
+        return tuple(chain.from_iterable(reversed(pieces))), best[-1], loss
 
     def best_paths(self, part: str, n: int) -> list[Path]:
         """The ``n`` best paths (fewer if there are no more), best first."""
-        find, size = self.pieces.get, len(part)
-        # For each position, the pieces that end there: score of the best path
-        # through the piece, where it starts, and its own score and ids.
-        edges: list[list[tuple[float, int, tuple]]] = [[] for _ in range(size + 1)]
-        reach = 0.0
-        for start in range(size):
-            for end in range(start + 1, size + 1):
-                piece = find(part[start:end])
-                if piece:
-                    edges[end].append((reach + piece[0], start, piece))
-                elif piece is None:
-                    break
-            ending = edges[start + 1]
-            if not find(part[start]):
-                spelled = self.unknown, tuple(self.vocabulary.byte_ids[b] for b in part[start].encode())
-                ending.append((reach + self.unknown, start, spelled))
-            if len(ending) > 1:
-                ending.sort(reverse=True)
-            reach = ending[0][0]
+        reach = self.reach(part)[0]
+        ending: dict[int, list[tuple[float, int, tuple]]] = {}
+
+        def edges(at: int) -> list[tuple[float, int, tuple]]:
+            """The pieces that end at a position, best first: score of the best path through it, start, and piece."""
+            if at not in ending:
+                pieces = [(start, self.pieces.get(part[start:at])) for start in range(max(0, at - self.longest), at)]
+                if not pieces[-1][1]:
+                    pieces[-1] = at - 1, self.spelled(part[at - 1])
+                ending[at] = sorted(((reach[start] + piece[0], start, piece) for start, piece in pieces if piece), reverse=True)
+            return ending[at]
+
         # Backwards: estimate of the whole path, tie-breaker, position, which of
         # its edges comes next, and the score and pieces from there to the end.
-        queue, made, found = [(-reach, 0, size, 0, 0.0, None)], 0, []
+        queue, made, found = [(-reach[-1], 0, len(part), 0, 0.0, None)], 0, []
         while queue and len(found) < n:
             estimate, _, at, choice, score, tail = heappop(queue)
             while at:
                 # The best edge keeps the estimate, so it is followed at once;
-                # the next best one waits in the queue, if another path is wanted.
-                ending = edges[at]
-                if choice + 1 < len(ending) and len(found) + 1 < n:
+                # the next best one waits in the queue.
+                if choice + 1 < len(edges(at)):
                     made += 1
-                    heappush(queue, (-(ending[choice + 1][0] + score), made, at, choice + 1, score, tail))
-                _, at, piece = ending[choice]
+                    heappush(queue, (-(edges(at)[choice + 1][0] + score), made, at, choice + 1, score, tail))
+                _, at, piece = edges(at)[choice]
                 score, tail, choice = score + piece[0], (piece[1], tail), 0
             ids = ()
             while tail:
@@ -111,8 +151,8 @@ def spell(ids: Iterable[int], surface: list[bytes]) -> str:
 
 
 @lru_cache(maxsize=1)
-def remembered_paths(model: bytes, n: int) -> tuple[Vocabulary, Remembered]:
-    """The vocabulary; and by part, its best paths, what the second loses, and whether the best decodes to the part.
+def remembered_paths(model: bytes) -> tuple[Vocabulary, Lattice, Remembered]:
+    """The vocabulary, its lattice; and by part, its best path and whether that decodes to the part.
 
     A worker process keeps them for the tasks that follow.
     """
@@ -121,11 +161,11 @@ def remembered_paths(model: bytes, n: int) -> tuple[Vocabulary, Remembered]:
 
     def compute(new: list[str]) -> Iterator[tuple]:
         for part in new:
-            paths = lattice.best_paths(part, n)
-            spelled = b"".join(map(vocabulary.surface.__getitem__, paths[0][1]))
-            yield paths, paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf, spelled == part.replace(SPACE_MARK, " ").encode()
+            ids, score, loss = lattice.best_path(part)
+            spelled = b"".join(map(vocabulary.surface.__getitem__, ids))
+            yield ids, score, loss, spelled == part.replace(SPACE_MARK, " ").encode()
 
-    return vocabulary, Remembered(compute)
+    return vocabulary, lattice, Remembered(compute)
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,18 +179,17 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
     data = model_bytes(model)
 
     def prepare():
-        vocabulary, known = remembered_paths(data, n_best)
+        vocabulary, lattice, known = remembered_paths(data)
 
         def encode(texts: list[str | None]) -> dict[str, list | pa.Array]:
             parts = [vocabulary.parts(t or "") for t in texts]
             # Most parts come up again and again, so each is looked up once for all texts.
             number = {part: i for i, part in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
             known.learn([number])
-            paths, losses, exact = zip(*map(known.__getitem__, number)) if number else ((), (), ())
-            gains = np.array([p[0][0] for p in paths], float)
-            losses, exact = np.array(losses, float), np.array(exact, bool)
-            lengths = np.array([len(p[0][1]) for p in paths], np.int64)
-            best = np.fromiter(chain.from_iterable(p[0][1] for p in paths), np.int32)
+            paths, gains, losses, exact = zip(*map(known.__getitem__, number)) if number else ((), (), (), ())
+            gains, losses, exact = np.array(gains, float), np.array(losses, float), np.array(exact, bool)
+            lengths = np.fromiter(map(len, paths), np.int64, len(paths))
+            best = np.fromiter(chain.from_iterable(paths), np.int32)
             starts = np.cumsum(lengths) - lengths
             scores, others, ids, lossless = [], [], [np.empty(0, np.int32)], []
             for text_, own in zip(texts, parts):
@@ -162,9 +201,10 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
                 others.append([])
                 # Only the n - 1 parts that lose least can take another path.
                 near = np.argsort(losses[at], kind="stable")[: n_best - 1].tolist()
-                for loss, taken in join_paths([paths[at[i]] for i in near], losses[at[near]].tolist(), n_best)[1:]:
-                    changed = sorted((near[i], k) for i, k in taken.items())
-                    edits = [{"first": int(ends[i] - lengths[at[i]]), "until": int(ends[i]), "ids": paths[at[i]][k][1]} for i, k in changed]
+                ways = [lattice.best_paths(own[i], n_best) for i in near]
+                for loss, taken in join_paths(ways, losses[at[near]].tolist(), n_best)[1:]:
+                    changed = sorted((near[i], ways[i][k][1]) for i, k in taken.items())
+                    edits = [{"first": int(ends[i] - lengths[at[i]]), "until": int(ends[i]), "ids": ids_} for i, ids_ in changed]
                     others[-1].append({"score": scores[-1] - loss, "edits": edits})
             offsets = pa.array(np.cumsum([len(x) for x in ids]).astype(np.int32))
             pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))

@@ -14,7 +14,7 @@ SPACE_MARK = "▁"
 #: Latin letters, and the signs of ASCII, as ranges for patterns.
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
 #: Parts whose result a task remembers at least before it drops the older ones.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 def model_bytes(path: str | None) -> bytes:
