@@ -18,6 +18,8 @@ from vaultline.session import materialize
 
 #: Members in a block.
 BLOCK = 256
+#: Parts that the rows of one key are dealt into.
+PARTS = 64
 
 #: From the items of two blocks to a matrix that tells which of them are linked.
 Compare = Callable[[list[bytes], list[bytes]], np.ndarray]
@@ -104,6 +106,19 @@ def compare_members(members: DataFrame, sizes: DataFrame, compare: Compare) -> D
     return dealt.mapInArrow(work, "node long, peer long, links long")
 
 
+def with_lowest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with the lowest ``value`` among those of the same ``key``, as column ``name``.
+
+    Each key's rows are dealt into parts by their value, so a key with a large
+    share of them fills no task.
+    """
+    part = F.pmod(F.xxhash64(value), F.lit(PARTS)).alias("part")
+    lowest = rows.groupBy(key, part).agg(F.min(value).alias(name))
+    lowest = lowest.groupBy(key).agg(F.min(name).alias(name), F.collect_list("part").alias("parts"))
+    lowest = lowest.select(key, name, F.explode("parts").alias("part"))
+    return rows.select("*", part).join(lowest, [key, "part"]).drop("part")
+
+
 def components(edges: DataFrame, name: str) -> DataFrame:
     """The node and component (its lowest node) of every node of ``edges`` (node, peer).
 
@@ -122,10 +137,9 @@ def components(edges: DataFrame, name: str) -> DataFrame:
             break
         before = now
         both = tied.union(tied.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        tied = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = tied.groupBy("a").agg(F.min("b").alias("m"))
-        others = tied.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        tied = others.union(lowest).distinct()
+        tied = with_lowest(both, "a", "b", "m").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        # The lowest neighbour is tied to the node itself, the others to the lowest.
+        lower = with_lowest(tied, "a", "b", "m")
+        tied = lower.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")).distinct()
     centres = tied.select(F.col("b").alias("node")).distinct()
     return tied.toDF("node", "component").union(centres.select("node", F.col("node").alias("component")))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.links import compare_members, components
+from vaultline.llm.links import compare_members, components, with_lowest
 from vaultline.llm.texts import key_of, map_texts
 from vaultline.session import materialize
 
@@ -171,10 +171,10 @@ def link_texts(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
     linked = materialize(compare_members(members, sizes, lambda a, b: _similar(a, b, threshold)), "text-links")
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     final = materialize(components(linked.select("node", "peer"), "text-linked"), "text-components")
-    lowest = classes.join(final, "node").groupBy("component").agg(F.min("first").alias("lead"))
+    led = with_lowest(classes.select("node", "first").join(final, "node"), "component", "first", "lead").select("node", "lead")
     result = (
         classes.join(links, "node", "left")
-        .join(final.join(lowest, "component").select("node", "lead"), "node", "left")
+        .join(led, "node", "left")
         .select("fingerprint", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("lead", "first").alias("lead"))
     )
     joined = read.join(materialize(result, "text-results"), "fingerprint", "left")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.links import compare_members, components, lowest_labels
+from vaultline.llm.links import compare_members, components, lowest_labels, with_lowest
 from vaultline.session import materialize
 
 #: Sign bits that a pass sorts by, and following vectors compared with each.
@@ -145,10 +145,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     members = nodes.join(grouped, "node").select(F.col("component").alias("group"), "node", "copies", "item")
     sizes = grouped.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("n"))
     links = compare_members(members, sizes, lambda a, b: _cosines(a, b, threshold)).groupBy("node").agg(F.sum("links").alias("links"))
-    lowest = nodes.join(grouped, "node").groupBy("component").agg(F.min("first").alias("component_id"))
+    named = nodes.select("node", "first").join(grouped, "node")
+    named = with_lowest(named, "component", "first", "component_id").select("node", "component_id")
     result = (
         numbered.join(links, "node", "left")
-        .join(grouped.join(lowest, "component").select("node", "component_id"), "node", "left")
+        .join(named, "node", "left")
         .select("x", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component_id", "first").alias("component_id"))
     )
     joined = read.join(materialize(result, "vector-results"), "x", "left")
