@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("group_log", "group_log_file", "h_users", "h_groups", "h_dialogs", "l_groups_dialogs", "l_user_message")
+TABLES = ("group_log", "group_log_file", "group_log_archive", "h_users", "h_groups", "h_dialogs", "l_groups_dialogs", "l_user_message")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

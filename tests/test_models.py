@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from vaultline.jobs import models as jobs
 from vaultline.plans import models
+from vaultline.sources.tables import Vault
 
 
 def test_churn_model_learns_planted_signal(spark):
@@ -36,3 +38,17 @@ def test_author_model_is_calibrated_on_holdout(spark, sf001):
     assert abs(held.rate - held.p) < 0.05
     assert out.where((F.col("p_author") < 0) | (F.col("p_author") > 1)).isEmpty()
     assert out.count() == out.select("hk_group_id", "hk_user_id").distinct().count()
+
+
+def test_features_do_not_change_with_later_events(spark, sf001):
+    vault = Vault.from_dir(spark, sf001)
+    middle = vault.group_log.agg(F.expr("percentile_approx(cast(datetime AS timestamp), 0.5)")).first()[0]
+    cut = F.lit(middle.isoformat()).cast("timestamp_ntz")
+    past = replace(vault, group_log=vault.group_log.where(F.col("datetime") < cut), h_dialogs=vault.h_dialogs.where(F.col("message_ts") < cut))
+    for make, at, features in (
+        (models.author_examples, "first_add", models.AUTHOR_FEATURES),
+        (lambda v: models.churn_examples(v.group_log), "datetime", models.CHURN_FEATURES),
+    ):
+        then, now = (make(v).where(F.col(at) < cut).select(at, *features) for v in (past, vault))
+        assert not then.isEmpty()
+        assert then.exceptAll(now).isEmpty() and now.exceptAll(then).isEmpty()

@@ -130,8 +130,9 @@ class Warehouse:
         The rows go to a pending table at a fresh location; ``validate`` gets
         the pending table (so checks read only the columns they need from the
         written files, instead of recomputing the rows) and raises to refuse
-        it.  Only a validated table is renamed to ``table``, replacing any
-        earlier one; readers never see unchecked rows.
+        it.  Only a validated table is renamed to ``table``, after any earlier
+        one is dropped; readers never see unchecked rows, but between these two
+        catalog changes they find no table.
         """
         pending = f"{table}__pending_{uuid.uuid4().hex[:8]}"
         self.recreate(pending, schema, partition_by, bucket_by, sort_by, buckets)
@@ -209,13 +210,12 @@ def create_staging(wh: Warehouse, table: str = "group_log") -> str:
 def staging_refresh(
     wh: Warehouse, batch: DataFrame, table: str = "group_log", as_of: dt.date | None = None
 ) -> DataFrame:
-    """Replace every staging row with ``batch`` in one step.
+    """Replace every staging row with ``batch``.
 
     The batch's columns and types are checked first, so a bad batch leaves
     staging untouched.  The new rows are written to a fresh location and the
-    table is then switched to them in one catalog rename: readers see either
-    the old rows or the new ones, and no partition of the old contents
-    survives.  Periods are aged relative to ``as_of`` (default: today).
+    table is then switched to them (see ``Warehouse.publish``), so no partition
+    of the old contents survives.  Periods are aged relative to ``as_of`` (default: today).
     """
     validate_batch(batch)
     rows = batch.select(*STAGING_COLUMNS).withColumn("event_date", timestamp_to_date("datetime"))
