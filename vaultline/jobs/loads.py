@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key_sql
 from vaultline.jobs.quality import TYPED_LINES_SQL, typed_lines
@@ -20,15 +19,12 @@ HUB_LOAD_DT = "2022-07-20 00:00:00"
 
 
 def run_incremental(vault: IncrementalVault, spark: SparkSession, data_dir: str, stop_after=None) -> None:
-    """Load the staged log, then the accepted newer file lines, each exactly once."""
+    """Load the staged log, then the newer file lines, each exactly once."""
     h_users = read_table(spark, data_dir, "h_users")
     h_groups = read_table(spark, data_dir, "h_groups")
     log = read_table(spark, data_dir, "group_log")
     vault.load("staged_log", log, h_users, h_groups, FIRST_LOAD_DT, stop_after=stop_after)
-    typed = typed_lines(spark, data_dir)
-    lines = typed.where(F.col("bad_field").isNull()).select("object_key", *staging.LOG_FIELDS)
-    objects = sorted(r["object_key"] for r in typed.select("object_key").distinct().collect())
-    vault.load("file_lines", lines, h_users, h_groups, SECOND_LOAD_DT, objects=objects, stop_after=stop_after)
+    vault.load("file_lines", typed_lines(spark, data_dir), h_users, h_groups, SECOND_LOAD_DT, stop_after=stop_after)
 
 
 def incremental_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:

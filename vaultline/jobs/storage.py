@@ -40,7 +40,6 @@ FROM d GROUP BY 1"""
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the accepted file lines, then replace staging whole with the staged log."""
     wh = Warehouse.fresh(spark, "staging_refresh")
-    storage.create_staging(wh)
     storage.staging_refresh(wh, staged_file_lines(spark, data_dir))
     return storage.staging_refresh(wh, read_table(spark, data_dir, "group_log"))
 
@@ -60,15 +59,13 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "write_clustered")
     log = read_table(spark, data_dir, "group_log").select(*storage.STAGING_COLUMNS)
     keys = ("group_id", "user_id")
-    storage.write_clustered(wh, log, "group_log_clustered", keys, keys, CLUSTER_BUCKETS)
     return storage.write_clustered(wh, log, "group_log_clustered", keys, keys, CLUSTER_BUCKETS)
 
 
 def write_date_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged log partitioned by event day, written twice to show a rewrite replaces it."""
+    """The staged log partitioned by event day."""
     path = new_workspace(spark, "write_date_partitioned") + "/group_log"
     log = read_table(spark, data_dir, "group_log")
-    storage.write_date_partitioned(log, path)
     return storage.write_date_partitioned(log, path).select(*storage.STAGING_COLUMNS, "event_date")
 
 
@@ -86,5 +83,4 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the conversion report as one headered CSV folder and read it back."""
     path = new_workspace(spark, "report_export") + "/group_conversion"
     report = reports.group_conversion(Vault.from_dir(spark, data_dir))
-    storage.export_csv(report, path)
     return storage.export_csv(report, path)

@@ -230,7 +230,6 @@ def link_traverse(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace staging with the log, then count what staging holds."""
     wh = Warehouse.fresh(spark, "loaded_row_count")
-    storage.create_staging(wh)
     staged = storage.staging_refresh(wh, _log(spark, data_dir))
     return staged.agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -3,11 +3,11 @@
 A vault here is a link and a satellite stored as Parquet datasets split by
 load attempt.  Each load:
 
-1. skips the objects the ledger already records as loaded,
-2. resolves the batch through the hubs (unresolved rows are set aside),
+1. skips objects that a committed load already holds,
+2. sets aside rejected lines, and rows that don't resolve through the hubs,
 3. appends link rows only for pairs no committed load holds yet,
 4. appends one satellite row per resolved row, repeats kept,
-5. and finally commits one ledger record naming the load and its objects.
+5. and finally commits one ledger record naming the load.
 
 Rows of an attempt that never committed stay invisible, so restarting after
 a stop at any point gives the same tables as an uninterrupted run, without
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.plans import vault_load
+from vaultline.plans import staging, vault_load
 from vaultline.plans.ledger import Ledger
 
 LINK_DATA_SCHEMA = (
@@ -38,6 +38,8 @@ UNRESOLVED_SCHEMA = (
     "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, datetime TIMESTAMP_NTZ, "
     "missing STRING, attempt STRING"
 )
+REJECTED_SCHEMA = "object_key STRING, line_no BIGINT, reason STRING, attempt STRING"
+OBJECTS_SCHEMA = "object_key STRING, attempt STRING"
 
 
 @dataclass
@@ -68,10 +70,13 @@ class IncrementalVault:
     def unresolved(self) -> DataFrame:
         return self._dataset("unresolved", UNRESOLVED_SCHEMA).drop("attempt")
 
-    def loaded_objects(self) -> set[str]:
-        """Object keys named by committed loads (one small row per load)."""
-        details = [r["detail"] for r in self.ledger.committed().select("detail").collect()]
-        return {k for d in details if d for k in json.loads(d).get("objects", [])}
+    def rejected(self) -> DataFrame:
+        """Lines that loads left out: object_key, line_no and the field at fault."""
+        return self._dataset("rejected", REJECTED_SCHEMA).drop("attempt")
+
+    def loaded_objects(self) -> DataFrame:
+        """The object_key of every object that a committed load holds."""
+        return self._dataset("objects", OBJECTS_SCHEMA).select("object_key")
 
     def _append(self, name: str, rows: DataFrame, attempt: str) -> None:
         out = rows.withColumn("attempt", F.lit(attempt))
@@ -84,24 +89,26 @@ class IncrementalVault:
         h_users: DataFrame,
         h_groups: DataFrame,
         load_dt: str,
-        objects: list[str] | None = None,
         stop_after: Callable[[str], None] | None = None,
     ) -> bool:
         """Load one batch exactly once; return False when the ledger already has it.
 
-        ``batch`` holds staging rows, optionally with ``object_key``; objects
-        already loaded by a committed load are left out.  ``stop_after`` is
+        ``batch`` holds staging rows, or typed lines of objects (with
+        object_key, line_no and bad_field, see ``staging.type_lines``).  Objects
+        that a committed load holds are left out.  ``stop_after`` is
         called after each write step with its name (a hook for stopping the
         job part-way).
         """
         if self.ledger.is_committed(load_id):
             return False
-        done = self.loaded_objects()
-        if "object_key" in batch.columns and done:
-            batch = batch.where(~F.col("object_key").isin(*sorted(done)))
-        staged = batch.select("group_id", "user_id", "user_id_from", "event", "datetime")
         attempt = self.ledger.new_attempt()
         stamp = vault_load.load_stamp(load_dt)
+        if "object_key" in batch.columns:
+            batch = batch.join(self.loaded_objects(), "object_key", "left_anti")
+            self._append("objects", batch.select("object_key").distinct(), attempt)
+            self._append("rejected", staging.rejected(batch), attempt)
+            batch = staging.accepted(batch)
+        staged = batch.select(*staging.LOG_FIELDS)
 
         unresolved = vault_load.unresolved_rows(staged, h_users, h_groups)
         self._append("unresolved", unresolved, attempt)
@@ -120,7 +127,7 @@ class IncrementalVault:
         self._append("satellite", sat, attempt)
         _step(stop_after, "satellite")
 
-        self.ledger.commit(load_id, attempt, json.dumps({"objects": sorted(objects or []), "load_dt": load_dt}))
+        self.ledger.commit(load_id, attempt, json.dumps({"load_dt": load_dt}))
         return True
 
 

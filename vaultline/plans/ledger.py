@@ -49,5 +49,4 @@ class Ledger:
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """Rows of committed attempts only; ``rows`` carries an ``attempt`` column."""
-        winners = F.broadcast(self.committed().select("attempt"))
-        return rows.join(winners, "attempt", "left_semi")
+        return rows.join(self.committed().select("attempt"), "attempt", "left_semi")

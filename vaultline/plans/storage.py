@@ -3,7 +3,7 @@
 Tables are external Parquet tables in a per-run database.  Recreating a table
 points it at a fresh folder instead of deleting the old one, so a reader of the
 previous version is never cut off and nothing is removed that this run did not
-make.  Folders this process created are remembered; only those may be
+make.  Tables replaced as a whole are views of their latest version.  Folders this process created are remembered; only those may be
 overwritten in place.
 """
 
@@ -69,7 +69,10 @@ class Warehouse:
         """Drop ``table`` if present and create it empty at a fresh location."""
         q = self.name(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        location = self.path(table, uuid.uuid4().hex[:12])
+        self._create(q, self.path(table, uuid.uuid4().hex[:12]), schema, partition_by, bucket_by, sort_by, buckets)
+        return q
+
+    def _create(self, q, location, schema, partition_by, bucket_by, sort_by, buckets) -> None:
         ddl = f"CREATE TABLE {q} ({schema}) USING parquet"
         if partition_by:
             ddl += f" PARTITIONED BY ({', '.join(partition_by)})"
@@ -82,7 +85,6 @@ class Warehouse:
         ddl += f" LOCATION '{location}'"
         self.spark.sql(ddl)
         _claim(location)
-        return q
 
     def columns(self, table: str) -> list[str]:
         return self.spark.table(self.name(table)).columns
@@ -96,10 +98,12 @@ class Warehouse:
         the next two columns, so each task writes a contiguous run of
         partitions and an oversized partition is split across tasks.
         """
-        q = self.name(table)
+        self._insert(self.name(table), df, overwrite)
+
+    def _insert(self, q: str, df: DataFrame, overwrite: bool = False) -> None:
         meta = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").collect()
         info = {r["col_name"]: r["data_type"] for r in meta}
-        rows = df.select(*self.columns(table))
+        rows = df.select(*self.spark.table(q).columns)
         bucket_cols = _parse_cols(info.get("Bucket Columns"))
         part_cols = _partition_cols(meta)
         if bucket_cols:
@@ -125,25 +129,27 @@ class Warehouse:
         sort_by: tuple[str, ...] = (),
         buckets: int | None = None,
     ) -> DataFrame:
-        """Write rows once, check what was written, then put the table in place.
-
-        The rows go to a pending table at a fresh location; ``validate`` gets
-        the pending table (so checks read only the columns they need from the
-        written files, instead of recomputing the rows) and raises to refuse
-        it.  Only a validated table is renamed to ``table``, after any earlier
-        one is dropped; readers never see unchecked rows, but between these two
-        catalog changes they find no table.
+        """Write rows once, check what was written, then let ``table`` show them.
+
+        Every version is a table of its own, and ``table`` is a view of the
+        latest.  ``validate`` gets the new version (so checks read only the
+        columns they need from the written files, instead of recomputing the
+        rows) and raises to refuse it.  Replacing the view is one catalog
+        change: readers find the old rows or the new ones at any moment, also
+        if the job stops half-way.
         """
-        pending = f"{table}__pending_{uuid.uuid4().hex[:8]}"
-        self.recreate(pending, schema, partition_by, bucket_by, sort_by, buckets)
-        self.insert(pending, df)
+        versions = f"{self.database}_versions"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {versions} LOCATION '{self.root}/_versions'")
+        view, run = self.name(table), uuid.uuid4().hex[:12]
+        version = f"{versions}.{table}_{run}"
+        self._create(version, self.path(table, run), schema, partition_by, bucket_by, sort_by, buckets)
+        self._insert(version, df)
         try:
-            validate(self.table(pending))
+            validate(self.spark.table(version))
         except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(pending)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {version}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(pending)} RENAME TO {self.name(table)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {version}")
         return self.table(table)
 
 
@@ -197,25 +203,20 @@ def validate_batch(df: DataFrame, types: dict[str, str] = STAGING_TYPES) -> None
         raise ValueError("batch does not fit staging: " + "; ".join(problems))
 
 
-def create_staging(wh: Warehouse, table: str = "group_log") -> str:
-    """The staging table: the typed log with its event day, partitioned by calendar period.
-
-    Recent days get a partition each; days at least 3 months old share their
-    month's partition and days 2 or more years old their year's, so old data
-    does not fragment into thousands of small day folders.
-    """
-    return wh.recreate(table, STAGING_SCHEMA + ", event_date DATE, period DATE", partition_by=("period",))
-
-
 def staging_refresh(
     wh: Warehouse, batch: DataFrame, table: str = "group_log", as_of: dt.date | None = None
 ) -> DataFrame:
     """Replace every staging row with ``batch``.
 
     The batch's columns and types are checked first, so a bad batch leaves
-    staging untouched.  The new rows are written to a fresh location and the
-    table is then switched to them (see ``Warehouse.publish``), so no partition
-    of the old contents survives.  Periods are aged relative to ``as_of`` (default: today).
+    staging untouched.  The new rows are written to a fresh location and
+    staging then shows them in one step (see ``Warehouse.publish``), so no
+    partition of the old contents survives.
+
+    Staging is partitioned by calendar period: recent days get a partition each,
+    days at least 3 months old share their month's and days 2 or more years old
+    their year's, so old data doesn't fragment into thousands of small folders.
+    Periods are aged relative to ``as_of`` (default: today).
     """
     validate_batch(batch)
     rows = batch.select(*STAGING_COLUMNS).withColumn("event_date", timestamp_to_date("datetime"))
