@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import membership as ms
 from vaultline.plans import engagement
+from vaultline.plans.reach import current_members, reach_plan
 from vaultline.sources.tables import Vault, read_table
 
 # Moment at which membership_as_of counts members.
@@ -305,3 +306,8 @@ def group_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def inviter_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inviter: invitations, and how many invitees went on to write in the group."""
     return engagement.inviter_conversion(Vault.from_dir(spark, data_dir))
+
+
+def ad_reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups that together reach the most members, chosen one after another."""
+    return reach_plan(current_members(read_table(spark, data_dir, "group_log")))

@@ -39,6 +39,7 @@ UNRESOLVED_SCHEMA = (
     "missing STRING, attempt STRING"
 )
 REJECTED_SCHEMA = "object_key STRING, line_no BIGINT, reason STRING, attempt STRING"
+SETTLED_SCHEMA = "settled STRING, attempt STRING"
 OBJECTS_SCHEMA = "object_key STRING, attempt STRING"
 
 
@@ -68,7 +69,12 @@ class IncrementalVault:
         return self._dataset("satellite", SATELLITE_DATA_SCHEMA).select(*vault_load.SATELLITE_COLUMNS)
 
     def unresolved(self) -> DataFrame:
-        return self._dataset("unresolved", UNRESOLVED_SCHEMA).drop("attempt")
+        """Rows that wait for their user or group to get a hub row."""
+        return self._waiting().drop("attempt")
+
+    def _waiting(self) -> DataFrame:
+        settled = self._dataset("settled", SETTLED_SCHEMA).select(F.col("settled").alias("attempt"))
+        return self._dataset("unresolved", UNRESOLVED_SCHEMA).join(settled, "attempt", "left_anti")
 
     def rejected(self) -> DataFrame:
         """Lines that loads left out: object_key, line_no and the field at fault."""
@@ -90,6 +96,7 @@ class IncrementalVault:
         h_groups: DataFrame,
         load_dt: str,
         stop_after: Callable[[str], None] | None = None,
+        settled: DataFrame | None = None,
     ) -> bool:
         """Load one batch exactly once; return False when the ledger already has it.
 
@@ -97,7 +104,8 @@ class IncrementalVault:
         object_key, line_no and bad_field, see ``staging.type_lines``).  Objects
         that a committed load holds are left out.  ``stop_after`` is
         called after each write step with its name (a hook for stopping the
-        job part-way).
+        job part-way).  ``settled`` lists attempts whose unresolved rows this
+        batch holds.
         """
         if self.ledger.is_committed(load_id):
             return False
@@ -108,6 +116,8 @@ class IncrementalVault:
             self._append("objects", batch.select("object_key").distinct(), attempt)
             self._append("rejected", staging.rejected(batch), attempt)
             batch = staging.accepted(batch)
+        if settled is not None:
+            self._append("settled", settled, attempt)
         staged = batch.select(*staging.LOG_FIELDS)
 
         unresolved = vault_load.unresolved_rows(staged, h_users, h_groups)
@@ -130,6 +140,17 @@ class IncrementalVault:
         self.ledger.commit(load_id, attempt, json.dumps({"load_dt": load_dt}))
         return True
 
+    def replay(self, h_users: DataFrame, h_groups: DataFrame, load_dt: str) -> bool:
+        """Load the unresolved rows again; return False when there are none.
+
+        Rows that still lack a hub row stay unresolved.
+        """
+        waiting = self._waiting()
+        if waiting.isEmpty():
+            return False
+        settled = waiting.select(F.col("attempt").alias("settled")).distinct()
+        return self.load(f"replay-{self.ledger.new_attempt()}", waiting, h_users, h_groups, load_dt, settled=settled)
+
 
 def _step(hook: Callable[[str], None] | None, name: str) -> None:
     if hook is not None:

@@ -43,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"vaultline_{uuid.uuid4().hex[:12]}"
+        self._saved: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
 
     @classmethod
@@ -86,6 +87,25 @@ class Warehouse:
         self.spark.sql(ddl)
         _claim(location)
 
+    def save(self, table: str, df: DataFrame) -> None:
+        """Store rows as a new table whose files belong to the catalog."""
+        df.write.saveAsTable(self.name(table))
+        self._saved.add(table)
+
+    def clear(self, table: str, schema: str) -> int:
+        """Create ``table`` empty, after dropping it with its files; returns the rows it held.
+
+        Only tables that this object stored are dropped; any other of that name
+        is an error.
+        """
+        q, held = self.name(table), 0
+        if table in self._saved:
+            held = self.table(table).count()
+            self.spark.sql(f"DROP TABLE {q}")
+        self.spark.sql(f"CREATE TABLE {q} ({schema}) USING parquet")
+        self._saved.add(table)
+        return held
+
     def columns(self, table: str) -> list[str]:
         return self.spark.table(self.name(table)).columns
 
