@@ -168,8 +168,8 @@ def load_link(
 ) -> DataFrame:
     """Recreate the link table from staging; keys are checked before the table is published.
 
-    The rows are computed and written once, to a pending table; the checks
-    read its key columns, and only then does it replace the link.  The table
+    The rows are computed and written once, to a new version; the checks read
+    its key columns, and only then does it replace the link.  The table
     is bucketed and sorted on the link key and partitioned by load day.
     Staged rows whose user or group no hub knows are kept in
     ``<table>_unresolved``.
