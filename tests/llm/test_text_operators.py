@@ -156,6 +156,18 @@ def test_secrets_in_nested_layers():
     assert [(k, b - a) for k, a, b in plain] == [("assign", 15), ("access", 16), ("hex", 32)]
 
 
+def test_every_copy_of_a_hidden_secret_is_found(spark):
+    # The secret is made up.
+    secret = "token=abcdefgh99"
+    packed = base64.b64encode(gzip.compress(secret.encode())).decode()
+    for hidden in (base64.b64encode(secret.encode()).decode(), packed, secret.replace("=", "%3D"), secret.replace("=", "\\u003d")):
+        text = f"{hidden}\nbetween\n{hidden}\n" + base64.b64encode(f"again {hidden}".encode()).decode()
+        found = secret_scan.hidden_secrets(text)[0]
+        assert len(found) == 3
+        masked = secret_scan.mask_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+        assert masked.count("<secret>") == 3 and hidden not in masked
+
+
 def test_exact_personal_data_equals_the_patterns():
     rng = random.Random(4)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

@@ -2,9 +2,10 @@
 
 Every text starts a worklist.  A layer taken from it is searched for secrets
 and for parts that are URL, Unicode or base64 encoded, or compressed; each part
-decodes to a new layer, until none is left.  A layer seen before is not taken
-again, so layers that decode to each other end.  Every character of a layer
-knows the piece of the original text it came from, which places its secrets.
+decodes to a new layer, until none is left.  Equal layers are read once, so
+layers that decode to each other end, but every place where a layer occurs is
+kept.  Every character of a layer knows the piece of the outer text it came
+from; secrets rise from there to all places in the original text.
 
 Null texts count as empty.  Repeated rows each get their row.
 """
@@ -46,7 +47,7 @@ LAYER_LIMIT = 64 << 20
 
 @dataclass
 class Layer:
-    """Decoded text, and where in the original text each character starts and ends."""
+    """Decoded text, and where in the outer text each character starts and ends."""
 
     text: str
     starts: Sequence[int]
@@ -78,19 +79,19 @@ def _characters(data: bytes) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unescaped(layer: Layer) -> Iterator[Layer]:
+def _unescaped(text: str) -> Iterator[Layer]:
     """Lines with URL or Unicode escapes, as plain text."""
     done = 0
-    for first in ESCAPE.finditer(layer.text):
+    for first in ESCAPE.finditer(text):
         if first.start() < done:
             continue
-        begin = layer.text.rfind("\n", 0, first.start()) + 1
-        done = layer.text.find("\n", begin)
-        done = len(layer.text) if done < 0 else done
+        begin = text.rfind("\n", 0, first.start()) + 1
+        done = text.find("\n", begin)
+        done = len(text) if done < 0 else done
         out: list[tuple[str, int, int]] = []
         at = begin
-        for m in ESCAPE.finditer(layer.text, begin, done):
-            out += [(layer.text[i], i, i + 1) for i in range(at, m.start())]
+        for m in ESCAPE.finditer(text, begin, done):
+            out += [(text[i], i, i + 1) for i in range(at, m.start())]
             at = m.end()
             if m["url"]:
                 out += [(c, m.start() + 3 * a, m.start() + 3 * b) for c, a, b in _characters(bytes.fromhex(m["url"].replace("%", "")))]
@@ -98,8 +99,8 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
                 code = int(m["dec"]) if m["dec"] else int(m["u"] or m["x"] or m["hex"], 16)
                 plain = code < 0x110000 and not 0xD800 <= code < 0xE000
                 out.append((chr(code) if plain else "�", m.start(), at))
-        out += [(layer.text[i], i, i + 1) for i in range(at, done)]
-        yield Layer("".join(c for c, _, _ in out), [layer.starts[a] for _, a, _ in out], [layer.ends[b - 1] for _, _, b in out])
+        out += [(text[i], i, i + 1) for i in range(at, done)]
+        yield Layer("".join(c for c, _, _ in out), [a for _, a, _ in out], [b for _, _, b in out])
 
 
 def _inflate(data: bytes) -> bytes | None:
@@ -131,9 +132,9 @@ def _readable(data: bytes) -> str | None:
     return text if text and (text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text)) else None
 
 
-def _unpacked(layer: Layer, sealed: list[int]) -> Iterator[Layer]:
+def _unpacked(outer: str, sealed: list[int]) -> Iterator[Layer]:
     """Base64 runs that hold text or compressed text."""
-    for m in BASE64.finditer(layer.text):
+    for m in BASE64.finditer(outer):
         run = m[0].rstrip("=")
         run = run[: len(run) - (len(run) % 4 == 1)]
         try:
@@ -149,8 +150,7 @@ def _unpacked(layer: Layer, sealed: list[int]) -> Iterator[Layer]:
                 continue
             text = None if inner is None else _readable(inner)
             if text:
-                a, b = layer.starts[begin], layer.ends[begin + len(run) - 1]
-                yield Layer(text, _Same(a), _Same(b))
+                yield Layer(text, _Same(begin), _Same(begin + len(run)))
             continue
         text = _readable(data)
         if text:
@@ -158,8 +158,8 @@ def _unpacked(layer: Layer, sealed: list[int]) -> Iterator[Layer]:
             spots = _characters(data)
             yield Layer(
                 text,
-                [layer.starts[begin + a * 4 // 3] for _, a, _ in spots],
-                [layer.ends[begin + (b * 4 + 2) // 3 - 1] for _, _, b in spots],
+                [begin + a * 4 // 3 for _, a, _ in spots],
+                [begin + (b * 4 + 2) // 3 for _, _, b in spots],
             )
 
 
@@ -177,21 +177,33 @@ class _Same(Sequence):
 
 
 def hidden_secrets(text: str) -> tuple[set[Span], int, int]:
-    """Secrets below the surface, the number of layers read and of sealed ones."""
-    work = deque([Layer(text, range(len(text)), range(1, len(text) + 1))])
-    seen, found, sealed = {text}, set(), []
+    """Secrets below the surface, the number of different layers read and of sealed ones."""
+    # Each layer's text, with the outer texts it was decoded from.
+    places: dict[str, list[tuple[str, Layer]]] = {text: []}
+    work, sealed = deque([text]), []
     while work:
-        layer = work.popleft()
-        if layer.text is not text:
-            found.update((kind, layer.starts[a], layer.ends[b - 1]) for kind, a, b in secrets_in(layer.text))
-        inner = list(_unpacked(layer, sealed))
-        if "%" in layer.text or "\\" in layer.text or "&#" in layer.text:
-            inner += _unescaped(layer)
-        for new in inner:
-            if new.text not in seen:
-                seen.add(new.text)
-                work.append(new)
-    return found, len(seen) - 1, len(sealed)
+        outer = work.popleft()
+        inner = list(_unpacked(outer, sealed))
+        if "%" in outer or "\\" in outer or "&#" in outer:
+            inner += _unescaped(outer)
+        for layer in inner:
+            if layer.text not in places:
+                places[layer.text] = []
+                work.append(layer.text)
+            places[layer.text].append((outer, layer))
+    found = set()
+    rising = [(layer, span) for layer in places if places[layer] for span in secrets_in(layer)]
+    known = set(rising)
+    while rising:
+        inside, (kind, a, b) = rising.pop()
+        for outer, layer in places[inside]:
+            span = kind, layer.starts[a], layer.ends[b - 1]
+            if outer is text:
+                found.add(span)
+            if (outer, span) not in known:
+                known.add((outer, span))
+                rising.append((outer, span))
+    return found, len(places) - 1, len(sealed)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
