@@ -6,15 +6,19 @@ All names, numbers, addresses and secrets in these texts are invented.
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from urllib.parse import quote
 
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 
 from vaultline.llm import (
@@ -168,6 +172,26 @@ def test_every_copy_of_a_hidden_secret_is_found(spark):
         assert masked.count("<secret>") == 3 and hidden not in masked
 
 
+def test_secrets_in_wrapped_base64_and_several_members():
+    # The secret is made up.
+    secret = "token=abcdefgh99"
+    log = "\n".join(prose(i, 20) for i in range(40))
+    packers = (gzip.compress, bz2.compress, lzma.compress, zlib.compress, zstandard.compress)
+    bodies = [pack(f"{log}\n{secret}".encode()) for pack in packers]
+    bodies += [pack(log.encode()) + pack(secret.encode()) for pack in packers]
+    bodies += [b"x" * n + secret.encode() + b" end" for n in (45, 50, 56)]
+    for body in bodies:
+        wrapped = base64.encodebytes(body).decode()
+        for hidden in (wrapped, wrapped.replace("\n", "\r\n"), wrapped.replace("\n", "\n  "), wrapped.replace("\n", "\\n")):
+            for before in ("", "key: ", "anidentifierofthirtycharacters\n", "id: anidentifierofthirtycharacter\n"):
+                (kind, start, end), = secret_scan.hidden_secrets(f"{before}{hidden}\nafter")[0]
+                assert kind == "assign" and len(before) <= start < end <= len(before) + len(hidden.rstrip())
+    # Lines that are encoded one by one.
+    for line in (secret.encode() + b"!!", gzip.compress(secret.encode())):
+        lines = base64.b64encode(line).decode().rstrip("=")
+        assert len(secret_scan.hidden_secrets("\n".join([lines] * 5))[0]) == 5
+
+
 def test_exact_personal_data_equals_the_patterns():
     rng = random.Random(4)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

@@ -13,7 +13,6 @@ Null texts count as empty.  Repeated rows each get their row.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -37,10 +36,15 @@ ESCAPE = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|\\u(?P<u>[0-9A-Fa-f]{4})|\\x(?P<x>[0-9A-Fa-f]{2})"
     r"|&#(?P<dec>[0-9]{1,7});|&#x(?P<hex>[0-9A-Fa-f]{1,6});"
 )
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-LINE = re.compile(r"[^\n]+")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: A further line of wrapped base64, also quoted, indented or with its line break escaped; nothing else stands in it.
+NEXT_LINE = re.compile(
+    r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*(?P<run>[A-Za-z0-9+/_-]+)(?=={0,2}[\x20\t]*(?:[\r\n\"'`<)\]},;\\]|$))"
+)
 #: Compressed data begins with one of these.
 MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ", b"\x28\xb5\x2f\xfd")
+#: Compressed bytes unfolded at a time.
+FED = 256
 #: Bytes a compressed layer may unfold to; larger ones are counted as sealed.
 LAYER_LIMIT = 64 << 20
 
@@ -103,25 +107,34 @@ def _unescaped(text: str) -> Iterator[Layer]:
         yield Layer("".join(c for c, _, _ in out), [a for _, a, _ in out], [b for _, _, b in out])
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Unpacked data; None if it isn't compressed; MemoryError if it is too large."""
-    try:
-        if data.startswith(b"\x28\xb5\x2f\xfd"):
-            reader = zstandard.ZstdDecompressor().stream_reader(data)
-            out = reader.read(LAYER_LIMIT + 1)
-        else:
-            if data.startswith(b"BZh"):
-                unpack = bz2.BZ2Decompressor()
-            elif data.startswith(b"\xfd7zXZ"):
-                unpack = lzma.LZMADecompressor()
-            else:
-                unpack = zlib.decompressobj(47)
-            out = unpack.decompress(data, LAYER_LIMIT + 1)
-    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError, EOFError):
-        return None
-    if len(out) > LAYER_LIMIT:
-        raise MemoryError
-    return out
+def _unpacker(data: bytes):
+    if data.startswith(b"\x28\xb5\x2f\xfd"):
+        return zstandard.ZstdDecompressor().decompressobj()
+    if data.startswith(b"BZh"):
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data.startswith(b"\xfd7zXZ") else zlib.decompressobj(47)
+
+
+def _inflate(data: bytes) -> tuple[bytes, int, bool]:
+    """What the compressed members at the start unfold to, where they end and if the last is complete; MemoryError if it is too large."""
+    out, size, at, complete = [], 0, 0, False
+    while data.startswith(MAGIC, at):
+        unpack, begin = _unpacker(data[at : at + 8]), at
+        try:
+            while at < len(data) and not unpack.eof:
+                out.append(unpack.decompress(data[at : at + FED]))
+                at = min(at + FED, len(data))
+                size += len(out[-1])
+                if size > LAYER_LIMIT:
+                    raise MemoryError
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError, EOFError):
+            at, complete = max(at, begin + 1), False
+            break
+        at, complete = at - len(unpack.unused_data), unpack.eof
+        # Members can be padded with zeros.
+        while data.startswith(b"\0", at):
+            at += 1
+    return b"".join(out), at, complete
 
 
 def _readable(data: bytes) -> str | None:
@@ -132,35 +145,76 @@ def _readable(data: bytes) -> str | None:
     return text if text and (text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text)) else None
 
 
+def _blocks(text: str) -> Iterator[list[range]]:
+    """Base64, as the places of its lines: full ones of one width, and a last one that can be shorter.
+
+    The first can be shorter too, if something stands before it in its line.
+    """
+    at = 0
+    while first := BASE64.search(text, at):
+        lines, at = [range(*first.span())], first.end()
+        inline = text[text.rfind("\n", 0, first.start()) + 1 : first.start()].strip("\x20\t>")
+        while more := NEXT_LINE.match(text, at):
+            line, width = range(*more.span("run")), len(lines[-1])
+            if len(line) > width and (len(lines) > 1 or not inline):
+                break
+            lines.append(line)
+            at = more.end()
+            if len(line) < width:
+                break
+        yield lines
+
+
+def _from_base64(text: str, lines: list[range]) -> bytes:
+    run = "".join(text[r.start : r.stop] for r in lines)
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
+
+
+def _plain(data: bytes, places: Sequence[int]) -> Iterator[Layer]:
+    """Text in data whose base64 characters stand at ``places``."""
+    text = _readable(data)
+    if text:
+        # Three bytes fill four characters.
+        spots = _characters(data)
+        yield Layer(text, [places[a * 4 // 3] for _, a, _ in spots], [places[(b * 4 + 2) // 3 - 1] + 1 for _, _, b in spots])
+
+
 def _unpacked(outer: str, sealed: list[int]) -> Iterator[Layer]:
-    """Base64 runs that hold text or compressed text."""
-    for m in BASE64.finditer(outer):
-        run = m[0].rstrip("=")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        begin = m.start()
-        if data.startswith(MAGIC):
-            try:
-                inner = _inflate(data)
-            except MemoryError:
-                sealed.append(begin)
+    """Text and compressed text in base64."""
+    for lines in _blocks(outer):
+        while lines:
+            data = _from_base64(outer, lines)
+            places = lines[0] if len(lines) == 1 else [i for r in lines for i in r]
+            if data.startswith(MAGIC):
+                try:
+                    line = _from_base64(outer, lines[:1])
+                    inner, used, complete = _inflate(line)
+                    if not complete or used < len(line):
+                        inner, used, _ = _inflate(data)
+                except MemoryError:
+                    sealed.append(places[0])
+                    break
+                if inner:
+                    stop = places[min((used * 4 + 2) // 3, len(places)) - 1] + 1
+                    text = _readable(inner)
+                    if text:
+                        yield Layer(text, _Same(places[0]), _Same(stop))
+                    lines = [r for r in lines if r.start >= stop]
+                    continue
+            yield from _plain(data, places)
+            if len(lines) == 1 or _readable(data):
+                break
+            # The lines don't belong together.
+            if len(lines[0]) < len(lines[1]):
+                yield from _plain(_from_base64(outer, lines[:1]), lines[0])
+                lines = lines[1:]
                 continue
-            text = None if inner is None else _readable(inner)
-            if text:
-                yield Layer(text, _Same(begin), _Same(begin + len(run)))
-            continue
-        text = _readable(data)
-        if text:
-            # Three bytes fill four characters.
-            spots = _characters(data)
-            yield Layer(
-                text,
-                [begin + a * 4 // 3 for _, a, _ in spots],
-                [begin + (b * 4 + 2) // 3 for _, _, b in spots],
-            )
+            packed = (k for k, r in enumerate(lines) if k and _from_base64(outer, [r[:8]]).startswith(MAGIC))
+            after = next(packed, len(lines))
+            for r in lines[:after]:
+                yield from _plain(_from_base64(outer, [r]), r)
+            lines = lines[after:]
 
 
 class _Same(Sequence):
