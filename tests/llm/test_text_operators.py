@@ -192,6 +192,22 @@ def test_secrets_in_wrapped_base64_and_several_members():
         assert len(secret_scan.hidden_secrets("\n".join([lines] * 5))[0]) == 5
 
 
+def test_secrets_among_any_characters():
+    # The secret is made up.
+    secret = "token=abcdefgh99"
+    texts = [f"{c}é{c} {secret}{c}fin" for c in "\u00a0\u3000\ufeff\u200b\u00ad\x1b\x00😀"]
+    bodies = [t.encode(code) for t in texts for code in ("utf-8", "utf-16", "utf-16-le", "utf-16-be")]
+    bodies += [f"clé {secret} été".encode("latin-1"), b"\xff\x00\x81" * 9 + secret.encode(), b"x^2 " + secret.encode()]
+    for body in bodies:
+        for data in (body, gzip.compress(body)):
+            hidden = base64.b64encode(data).decode()
+            (kind, start, end), = secret_scan.hidden_secrets(f"before {hidden} after")[0]
+            assert kind == "assign" and 7 <= start < end <= 7 + len(hidden)
+            if data is body:
+                width = 2 if b"t\0o" in body or b"\0t" in body and b"to" not in body else 1
+                assert end - start <= (len(secret) * width + 2) * 4 / 3 + 2
+
+
 def test_exact_personal_data_equals_the_patterns():
     rng = random.Random(4)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

@@ -20,6 +20,7 @@ import zlib
 from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -43,6 +44,9 @@ NEXT_LINE = re.compile(
 )
 #: Compressed data begins with one of these.
 MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ", b"\x28\xb5\x2f\xfd")
+#: Secrets and encodings are ASCII, and the shortest (token=, and 8 characters) has 14.
+ASCII = re.compile(rb"[\t\r\n\x20-\x7e]{14}")
+WIDE = re.compile(rb"(?:[\t\r\n\x20-\x7e]\0){13,}[\t\r\n\x20-\x7e]")
 #: Compressed bytes unfolded at a time.
 FED = 256
 #: Bytes a compressed layer may unfold to; larger ones are counted as sealed.
@@ -137,12 +141,25 @@ def _inflate(data: bytes) -> tuple[bytes, int, bool]:
     return b"".join(out), at, complete
 
 
-def _readable(data: bytes) -> str | None:
+def _texts(data: bytes) -> Iterator[tuple[str, range | None]]:
+    """Data as UTF-8, and the ASCII in UTF-16 of either byte order; nothing if no secret fits in.
+
+    With each text comes the byte of every character; None if some take several
+    bytes.  Characters besides can be any, also control characters; bytes that
+    are no text become surrogates.
+    """
+    if ASCII.search(data):
+        yield data.decode(errors="surrogateescape"), range(len(data)) if data.isascii() else None
+    for m in WIDE.finditer(data):
+        yield m[0][::2].decode(), range(m.start(), m.end(), 2)
+
+
+def _all_text(data: bytes) -> bool:
     try:
-        text = data.decode()
+        data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and (text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text)) else None
+        return bool(WIDE.search(data))
+    return True
 
 
 def _blocks(text: str) -> Iterator[list[range]]:
@@ -173,11 +190,15 @@ def _from_base64(text: str, lines: list[range]) -> bytes:
 
 def _plain(data: bytes, places: Sequence[int]) -> Iterator[Layer]:
     """Text in data whose base64 characters stand at ``places``."""
-    text = _readable(data)
-    if text:
+    for text, starts in _texts(data):
+        if starts is None:
+            widths = (1 if c < "\x80" or "\udc80" <= c <= "\udcff" else 2 if c < "\u0800" else 3 if c < "\U00010000" else 4 for c in text)
+            at = list(accumulate(widths, initial=0))
+            starts, ends = at[:-1], at[1:]
+        else:
+            ends = range(starts.start + 1, starts.stop + 1, starts.step)
         # Three bytes fill four characters.
-        spots = _characters(data)
-        yield Layer(text, [places[a * 4 // 3] for _, a, _ in spots], [places[(b * 4 + 2) // 3 - 1] + 1 for _, _, b in spots])
+        yield Layer(text, [places[a * 4 // 3] for a in starts], [places[(b * 4 + 2) // 3 - 1] + 1 for b in ends])
 
 
 def _unpacked(outer: str, sealed: list[int]) -> Iterator[Layer]:
@@ -197,23 +218,24 @@ def _unpacked(outer: str, sealed: list[int]) -> Iterator[Layer]:
                     break
                 if inner:
                     stop = places[min((used * 4 + 2) // 3, len(places)) - 1] + 1
-                    text = _readable(inner)
-                    if text:
+                    for text, _ in _texts(inner):
                         yield Layer(text, _Same(places[0]), _Same(stop))
                     lines = [r for r in lines if r.start >= stop]
                     continue
-            yield from _plain(data, places)
-            if len(lines) == 1 or _readable(data):
-                break
-            # The lines don't belong together.
-            if len(lines[0]) < len(lines[1]):
+            if len(lines) > 1 and len(lines[0]) < len(lines[1]) and not _all_text(data):
+                # The first line doesn't belong to the others.
                 yield from _plain(_from_base64(outer, lines[:1]), lines[0])
                 lines = lines[1:]
                 continue
+            yield from _plain(data, places)
+            if len(lines) == 1 or _all_text(data):
+                break
+            # Lines of their own: those that don't begin with a group of four are misread in the whole.
             packed = (k for k, r in enumerate(lines) if k and _from_base64(outer, [r[:8]]).startswith(MAGIC))
             after = next(packed, len(lines))
-            for r in lines[:after]:
-                yield from _plain(_from_base64(outer, [r]), r)
+            for k, r in enumerate(lines[:after]):
+                if k * len(lines[0]) % 4:
+                    yield from _plain(_from_base64(outer, [r]), r)
             lines = lines[after:]
 
 
