@@ -208,6 +208,19 @@ def test_secrets_among_any_characters():
                 assert end - start <= (len(secret) * width + 2) * 4 / 3 + 2
 
 
+def test_secrets_in_very_large_layers(monkeypatch):
+    monkeypatch.setattr(secret_scan, "LAYER_LIMIT", 2 << 20)
+    # The secret is made up.
+    secret = b"token=abcdefgh99"
+    fill = b". " * (1 << 20)
+    for body in (secret + fill, fill + secret, fill[:-8] + secret + fill):
+        hidden = base64.b64encode(gzip.compress(body, 1)).decode()
+        once = base64.b64encode(f"x {hidden}".encode()).decode()
+        for text in (hidden, once):
+            found, _, broken = secret_scan.hidden_secrets(text)
+            assert [kind for kind, _, _ in found] == ["assign"] and not broken
+
+
 def test_exact_personal_data_equals_the_patterns():
     rng = random.Random(4)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

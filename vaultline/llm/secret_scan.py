@@ -49,8 +49,8 @@ ASCII = re.compile(rb"[\t\r\n\x20-\x7e]{14}")
 WIDE = re.compile(rb"(?:[\t\r\n\x20-\x7e]\0){13,}[\t\r\n\x20-\x7e]")
 #: Compressed bytes unfolded at a time.
 FED = 256
-#: Bytes a compressed layer may unfold to; larger ones are counted as sealed.
-LAYER_LIMIT = 64 << 20
+#: Bytes of a compressed layer that are read at a time, and how many of them come along to the next.
+LAYER_LIMIT, OVERLAP = 64 << 20, 1 << 20
 
 
 @dataclass
@@ -119,8 +119,11 @@ def _unpacker(data: bytes):
     return lzma.LZMADecompressor() if data.startswith(b"\xfd7zXZ") else zlib.decompressobj(47)
 
 
-def _inflate(data: bytes) -> tuple[bytes, int, bool]:
-    """What the compressed members at the start unfold to, where they end and if the last is complete; MemoryError if it is too large."""
+def _inflate(data: bytes) -> Iterator[tuple[bytes, int, bool]]:
+    """What the compressed members at the start unfold to, where they end and if the last is complete.
+
+    Large ones come in overlapping pieces, and only the last is shorter than ``LAYER_LIMIT``.
+    """
     out, size, at, complete = [], 0, 0, False
     while data.startswith(MAGIC, at):
         unpack, begin = _unpacker(data[at : at + 8]), at
@@ -129,8 +132,11 @@ def _inflate(data: bytes) -> tuple[bytes, int, bool]:
                 out.append(unpack.decompress(data[at : at + FED]))
                 at = min(at + FED, len(data))
                 size += len(out[-1])
-                if size > LAYER_LIMIT:
-                    raise MemoryError
+                if size >= LAYER_LIMIT:
+                    piece = b"".join(out)
+                    out = [piece[-OVERLAP:]]
+                    size = len(out[0])
+                    yield piece, at, False
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError, EOFError):
             at, complete = max(at, begin + 1), False
             break
@@ -138,7 +144,7 @@ def _inflate(data: bytes) -> tuple[bytes, int, bool]:
         # Members can be padded with zeros.
         while data.startswith(b"\0", at):
             at += 1
-    return b"".join(out), at, complete
+    yield b"".join(out), at, complete
 
 
 def _texts(data: bytes) -> Iterator[tuple[str, range | None]]:
@@ -201,23 +207,32 @@ def _plain(data: bytes, places: Sequence[int]) -> Iterator[Layer]:
         yield Layer(text, [places[a * 4 // 3] for a in starts], [places[(b * 4 + 2) // 3 - 1] + 1 for b in ends])
 
 
-def _unpacked(outer: str, sealed: list[int]) -> Iterator[Layer]:
-    """Text and compressed text in base64."""
+def _unpacked(outer: str, large: set[Span], broken: list[int]) -> Iterator[Layer]:
+    """Text and compressed text in base64.
+
+    Secrets in compressed layers too large to keep go to ``large``, the places
+    of layers that break off before their end to ``broken``.
+    """
     for lines in _blocks(outer):
         while lines:
             data = _from_base64(outer, lines)
             places = lines[0] if len(lines) == 1 else [i for r in lines for i in r]
             if data.startswith(MAGIC):
-                try:
+                if len(lines) > 1:
+                    # A line can be compressed by itself.
                     line = _from_base64(outer, lines[:1])
-                    inner, used, complete = _inflate(line)
-                    if not complete or used < len(line):
-                        inner, used, _ = _inflate(data)
-                except MemoryError:
-                    sealed.append(places[0])
-                    break
+                    _, used, complete = deque(_inflate(line), maxlen=1)[0]
+                    data = line if complete and used == len(line) else data
+                kinds = set()
+                for inner, used, complete in _inflate(data):
+                    if len(inner) >= LAYER_LIMIT:
+                        for text, _ in _texts(inner):
+                            kinds.update(kind for kind, _, _ in hidden_secrets(text)[0].union(secrets_in(text)))
                 if inner:
                     stop = places[min((used * 4 + 2) // 3, len(places)) - 1] + 1
+                    large.update((kind, places[0], stop) for kind in kinds)
+                    if not complete:
+                        broken.append(places[0])
                     for text, _ in _texts(inner):
                         yield Layer(text, _Same(places[0]), _Same(stop))
                     lines = [r for r in lines if r.start >= stop]
@@ -253,13 +268,15 @@ class _Same(Sequence):
 
 
 def hidden_secrets(text: str) -> tuple[set[Span], int, int]:
-    """Secrets below the surface, the number of different layers read and of sealed ones."""
+    """Secrets below the surface, the number of different layers read and of those that break off."""
     # Each layer's text, with the outer texts it was decoded from.
     places: dict[str, list[tuple[str, Layer]]] = {text: []}
-    work, sealed = deque([text]), []
+    work, broken = deque([text]), []
+    found, known = set(), set()
     while work:
         outer = work.popleft()
-        inner = list(_unpacked(outer, sealed))
+        large: set[Span] = set()
+        inner = list(_unpacked(outer, large, broken))
         if "%" in outer or "\\" in outer or "&#" in outer:
             inner += _unescaped(outer)
         for layer in inner:
@@ -267,9 +284,11 @@ def hidden_secrets(text: str) -> tuple[set[Span], int, int]:
                 places[layer.text] = []
                 work.append(layer.text)
             places[layer.text].append((outer, layer))
-    found = set()
-    rising = [(layer, span) for layer in places if places[layer] for span in secrets_in(layer)]
-    known = set(rising)
+        known.update((outer, span) for span in large)
+        if outer is text:
+            found |= large
+    known.update((layer, span) for layer in places if places[layer] for span in secrets_in(layer))
+    rising = list(known)
     while rising:
         inside, (kind, a, b) = rising.pop()
         for outer, layer in places[inside]:
@@ -279,7 +298,7 @@ def hidden_secrets(text: str) -> tuple[set[Span], int, int]:
             if (outer, span) not in known:
                 known.add((outer, span))
                 rising.append((outer, span))
-    return found, len(places) - 1, len(sealed)
+    return found, len(places) - 1, len(broken)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -287,7 +306,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
     Returns the id; the number of each kind in the plain text and a digest of
     their spans; all spans, hidden ones included; the number of layers read and
-    of layers too large to unfold.  Spans are ``kind:start:end`` in characters.
+    of compressed ones that break off before their end.  Spans are ``kind:start:end`` in characters.
     """
 
     def prepare():
@@ -296,10 +315,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
             for body in texts:
                 body = body or ""
                 plain = list(secrets_in(body))
-                hidden, layers, sealed = hidden_secrets(body)
+                hidden, layers, broken = hidden_secrets(body)
                 n = Counter(kind for kind, _, _ in plain)
                 rows.append((n["assign"], n["access"], n["hex"], digest(joined_spans(plain, KINDS)),
-                             joined_spans(hidden.union(plain), KINDS), layers, sealed))
+                             joined_spans(hidden.union(plain), KINDS), layers, broken))
             names = ("n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_layers", "n_sealed")
             return {name: [r[i] for r in rows] for i, name in enumerate(names)}
 
