@@ -29,6 +29,19 @@ def test_links_equal_brute_force(spark):
     assert all(got[len(x) + i].n_links == 0 and got[len(x) + i].kept for i in range(len(odd)))
 
 
+def test_pairs_in_a_dense_topic_are_found(spark):
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # All have a cosine of about 0.8 with each other, and each of the last 1,000 one of 0.905 with one of the first.
+    x = unit(2 * unit(rng.standard_normal(128)) + unit(rng.standard_normal((6000, 128))))
+    aside = rng.standard_normal((1000, 128))
+    aside = unit(aside - (aside * x[:1000]).sum(axis=1, keepdims=True) * x[:1000])
+    x = np.r_[x, 0.905 * x[:1000] + np.sqrt(1 - 0.905**2) * aside]
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in link_vectors(table).collect()}
+    assert np.mean([got[i] == got[6000 + i] for i in range(1000)]) >= 0.995
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -2,10 +2,12 @@
 
 A pass gives every vector the signs of its products with random directions,
 sorts the vectors by these bits and compares each with the next few.  Close
-vectors agree in most bits and so lie together in some of the passes; how many
-passes it takes follows from the number of vectors.  Pairs at or above the
-threshold are united across passes.  Within the components found, all vectors
-are then compared, so direct links are counted in full.
+vectors agree in most bits and so lie together in some of the passes.  Pairs at
+or above the threshold are united across passes.  How many passes it takes
+depends on how densely the vectors lie: the first ones follow from their number,
+as if they were spread evenly, and their number is doubled until that hardly
+unites any more.  Within the components found, all vectors are then compared, so
+direct links are counted in full.
 
 Equal vectors are handled as one with a number of copies.  Vectors that are
 null, zero, or have null or non-finite components link with nothing, as do
@@ -27,14 +29,15 @@ from vaultline.session import materialize
 
 #: Sign bits that a pass sorts by, and following vectors compared with each.
 BITS, WINDOW = 48, 64
-#: Chance at which a pair just at the threshold may be missed by all passes.
+#: Chance at which a pair just at the threshold may be missed by the first passes, and the share of
+#: links between components that doubling the passes may still add at the end.
 MISSED = 0.005
 #: Rows compared with their neighbours at a time.
 ROWS = 4096
 
 
 def passes_needed(n: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold was in a common window with near certainty.
+    """Passes after which a pair at the threshold among evenly spread vectors was in a common window with near certainty.
 
     Two vectors share a window if they agree in about log2(n / WINDOW) bits.
     """
@@ -43,11 +46,10 @@ def passes_needed(n: int, threshold: float) -> int:
     return 1 if met >= 1 else math.ceil(math.log(MISSED) / math.log(1 - met))
 
 
-def _hashes(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+def _hashes(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
     """A row for each vector and pass: pass, bits, node and item."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions: dict[int, np.ndarray] = {}
         powers = 1 << np.arange(BITS, dtype=np.int64)
         for batch in batches:
             node, items = batch.column(0).to_numpy(), batch.column(1).to_pylist()
@@ -55,15 +57,11 @@ def _hashes(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
             for width in np.unique(widths).tolist():
                 own = np.flatnonzero(widths == width)
                 x = np.stack([np.frombuffer(items[i]) for i in own])
-                if width not in directions:
-                    directions[width] = np.random.default_rng((seed, width)).standard_normal((width, passes * BITS))
-                signs = (x @ directions[width] > 0).reshape(len(own), passes, BITS)
-                keys = signs @ powers
-                for p in range(passes):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(own), p)), pa.array(keys[:, p]), pa.array(node[own]), pa.array([items[i] for i in own], pa.binary())],
-                        ["pass", "bits", "node", "item"],
-                    )
+                nodes, packed = pa.array(node[own]), pa.array([items[i] for i in own], pa.binary())
+                for p in passes:
+                    directions = np.random.default_rng((seed, width, p)).standard_normal((width, BITS))
+                    keys = (x @ directions > 0) @ powers
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), p)), pa.array(keys), nodes, packed], ["pass", "bits", "node", "item"])
 
     return vectors.select("node", "item").mapInArrow(work, "pass long, bits long, node long, item binary")
 
@@ -112,6 +110,22 @@ def _windows(hashed: DataFrame, threshold: float) -> DataFrame:
     return ordered.mapInArrow(work, "node long, peer long")
 
 
+def _grouped(nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """The component of every node that has links."""
+    passes = range(passes_needed(nodes.count(), threshold))
+    grouped, before = None, 0
+    while True:
+        found = _windows(_hashes(nodes, passes, seed), threshold)
+        if grouped is not None:
+            found = found.union(grouped.select("node", "component"))
+        grouped = materialize(components(found, "vector-links"), "vector-components")
+        # Links that hold the components together.
+        united = grouped.where("node <> component").count()
+        if passes.start and united - before <= MISSED * united:
+            return grouped
+        passes, before = range(passes.stop, 2 * passes.stop), united
+
+
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector: str = "embedding", seed: int = 11) -> DataFrame:
     """The id, n_links, component_id and ``kept`` of every vector.
 
@@ -140,8 +154,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     nodes = materialize(
         numbered.select("x", "node", "copies", "first").mapInArrow(packed, f"node long, copies long, first {id_type}, item binary"), "vector-items"
     )
-    found = _windows(_hashes(nodes, passes_needed(nodes.count(), threshold), seed), threshold)
-    grouped = materialize(components(found, "vector-links"), "vector-components")
+    grouped = _grouped(nodes, threshold, seed)
     members = nodes.join(grouped, "node").select(F.col("component").alias("group"), "node", "copies", "item")
     sizes = grouped.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("n"))
     links = compare_members(members, sizes, lambda a, b: _cosines(a, b, threshold)).groupBy("node").agg(F.sum("links").alias("links"))
