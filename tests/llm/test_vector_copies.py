@@ -42,6 +42,23 @@ def test_pairs_in_a_dense_topic_are_found(spark):
     assert np.mean([got[i] == got[6000 + i] for i in range(1000)]) >= 0.995
 
 
+def test_small_tables_with_many_partitions(spark):
+    rng = np.random.default_rng(10)
+    x = rng.standard_normal((50, 64))
+    aside = rng.standard_normal((50, 64))
+    aside -= (aside * x).sum(axis=1, keepdims=True) / (x * x).sum(axis=1, keepdims=True) * x
+    aside *= np.linalg.norm(x, axis=1, keepdims=True) / np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.r_[x, 0.905 * x + np.sqrt(1 - 0.905**2) * aside]
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = {r.vec_id: r.component_id for r in link_vectors(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(got[i] == got[50 + i] for i in range(50)) == 50
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

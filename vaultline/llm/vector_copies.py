@@ -77,8 +77,8 @@ def _cosines(a: list[bytes], b: list[bytes], threshold: float) -> np.ndarray:
     return linked
 
 
-def _windows(hashed: DataFrame, threshold: float) -> DataFrame:
-    """Links (node, peer) between neighbours in the order of each pass."""
+def _windows(hashed: DataFrame, rows: int, threshold: float) -> DataFrame:
+    """Links (node, peer) between neighbours in the order of each pass; ``hashed`` has about so many rows."""
 
     def links(ids: np.ndarray, order: np.ndarray, items: list[bytes]) -> pa.RecordBatch:
         pairs = []
@@ -105,17 +105,19 @@ def _windows(hashed: DataFrame, threshold: float) -> DataFrame:
                 items = [*items[-WINDOW:], *batch.column(3).to_pylist()]
                 yield links(ids, order, items)
 
-    parts = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Windows end where a partition does, so each holds many of them.
+    parts = min(int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // (64 * WINDOW))
     ordered = hashed.repartitionByRange(parts, "pass", "bits", "node").sortWithinPartitions("pass", "bits", "node")
     return ordered.mapInArrow(work, "node long, peer long")
 
 
 def _grouped(nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
     """The component of every node that has links."""
-    passes = range(passes_needed(nodes.count(), threshold))
+    n = nodes.count()
+    passes = range(passes_needed(n, threshold))
     grouped, before = None, 0
     while True:
-        found = _windows(_hashes(nodes, passes, seed), threshold)
+        found = _windows(_hashes(nodes, passes, seed), n * len(passes), threshold)
         if grouped is not None:
             found = found.union(grouped.select("node", "component"))
         grouped = materialize(components(found, "vector-links"), "vector-components")
