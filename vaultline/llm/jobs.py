@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm import (
-    near_copies, personal_data, piece_paths, quality_rules, secret_scan, site_quality, source_mix, token_counts, toxicity,
-    vector_copies,
+    near_copies, packing, personal_data, piece_paths, quality_rules, secret_scan, site_quality, source_mix, spelling_variants,
+    token_alignment, token_counts, toxicity, vector_copies,
 )
 from vaultline.sources.tables import read_table
 
@@ -77,3 +77,23 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     judged = site_quality.classify_quality(documents, labels, host=F.col("source"), path=F.col("lang"))
     return judged.select("doc_id", "evidence", "prior", "quality", "kept")
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents.
+
+    One in 31 distinct words of each document loses a letter first, so the
+    variants include misspellings of known origin.
+    """
+    words = spelling_variants.count_words(read_table(spark, data_dir, "documents"), damaged=31)
+    return spelling_variants.group_variants(words)
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    return token_alignment.align_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
