@@ -17,8 +17,10 @@ rows are packed each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,29 +37,67 @@ from vaultline.session import materialize
 NUMBERED_BY = 256
 #: Parts of a text longer than this are tokenized each time they occur.
 LONG_PART = 100
+#: Characters of parts and of words that a task remembers.
+MEMORY = 30_000_000
+
+WORD_END = "</w>"
+#: One word of Latin letters with signs around it that never join letters.
+PLAIN = re.compile(r"([.,;:!?()|-]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?()|-]*)")
 
 
 class PartTokenizer:
     """Token ids of white-space separated parts, as little-endian 32-bit numbers.
 
-    Right for vocabularies that drop white space before they split texts.
+    Right for vocabularies that drop white space and case, split letters from
+    signs and mark the last token of each word.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        if self._ids([" a\n b "]) != self._ids(["a b"]) or self._ids(["ab a"])[0] != b"".join(self._ids(["ab", "a"])):
-            raise ValueError("the vocabulary keeps white space, so texts can't be cut there")
-        self.known = PartMemory(self._ids)
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
+        names = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(names.values()) + 1, bool)
+        self.is_last[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
+        joined, words = self._whole(["Été,\n (a) ", "été"])[0], self._words(["été", ",", "(", "a", ")"])
+        if joined != b"".join(words):
+            raise ValueError("the vocabulary doesn't tokenize words on their own, so texts can't be cut between them")
+        self.words = PartMemory(self._words, MEMORY)
+        self.known = PartMemory(self._parts, MEMORY)
+
+    def _whole(self, parts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of runs of letters or signs; many are encoded as one text, which is faster."""
+        for start in range(0, len(words), 1_000):
+            some = words[start : start + 1_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()
+            if len(ends) != len(some) - some.count(""):
+                raise ValueError("a word has no last token, or several")
+            data = ids.tobytes()
+            cuts = zip([0, *ends], ends)
+            yield from (data[slice(*next(cuts))] if word else b"" for word in some)
+
+    def _parts(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of any parts.  Plain words share what is known of them in other case or between other signs."""
+        plain = [match and match.groups() for match in map(PLAIN.fullmatch, parts)]
+        split = [(p[0], p[1].lower(), p[2]) if p else () for p in plain]
+        self.words.learn(split)
+        others = iter(self._whole([p for p, words in zip(parts, split) if not words]))
+        known = self.words
+        for words in split:
+            if words:
+                before, word, after = words
+                yield known[before] + known[word] + known[after] if before or after else known[word]
+            else:
+                yield next(others)
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         long = list({p for parts in split for p in parts if len(p) > LONG_PART})
-        once = dict(zip(long, self._ids(long)))
+        once = dict(zip(long, self._whole(long)))
         self.known.learn([[p for p in parts if len(p) <= LONG_PART] for parts in split] if long else split)
         for parts in split:
             if once:
@@ -66,6 +106,12 @@ class PartTokenizer:
                 yield b"".join(map(self.known.__getitem__, parts))
 
 
+@lru_cache(1)
+def part_tokenizer(vocabulary: str) -> PartTokenizer:
+    """Kept by a worker from task to task, with the parts it knows."""
+    return PartTokenizer(vocabulary)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 2048, end: int = 0, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The pieces of every document: piece (from 0), start, length, ids_crc32 and ids (binary).
 
@@ -77,7 +123,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 2048,
     last = np.array([end], "<u4").tobytes()
 
     def prepare():
-        tokenizer = PartTokenizer(data.value)
+        tokenizer = part_tokenizer(data.value)
 
         def cut(texts: list[str | None]) -> dict[str, list]:
             pieces = []

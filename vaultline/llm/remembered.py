@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import chain, filterfalse
 
 #: Characters that a task remembers at least before it drops older parts; each part counts for some more.
 CHARACTERS = 12_000_000
@@ -32,7 +32,7 @@ class PartMemory(dict):
             self.older = dict(self)
             self.clear()
             self.weight = 0
-        new = set(chain.from_iterable(texts)).difference(self)
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
         self.weight += sum(map(len, new)) + EACH * len(new)
         if self.older:
             again = new.intersection(self.older)
@@ -40,8 +40,10 @@ class PartMemory(dict):
             new -= again
         ordered = list(new)
         # Results hold no cycles, so the collector needn't look through them while they are made.
+        collects = gc.isenabled()
         gc.disable()
         try:
             self.update(zip(ordered, self.compute(ordered)))
         finally:
-            gc.enable()
+            if collects:
+                gc.enable()
