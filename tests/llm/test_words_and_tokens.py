@@ -223,3 +223,10 @@ def test_memory_drops_parts_by_weight_and_finds_all():
         memory.learn(texts)
         assert [memory[p] for p in texts[0]] == [5, i * 10]
     assert made.count("often") == 1 and len(memory) < 20
+
+
+def test_pieces_come_with_their_ids(spark):
+    text = "the river and the LAMP, the lamp!"
+    ids = Tokenizer.from_file(vocabulary("word_bpe_49k.json")).encode(text, add_special_tokens=False).ids
+    got = packing.cut_pieces(spark.createDataFrame([(7, text)], "doc_id long, text string"), size=4, end=9).orderBy("piece").collect()
+    assert np.frombuffer(b"".join(r["ids"] for r in got), "<u4").tolist() == [*ids, 9]

@@ -35,8 +35,6 @@ from vaultline.session import materialize
 
 #: Tasks that number the pieces of one length.
 NUMBERED_BY = 256
-#: Parts of a text longer than this are tokenized each time they occur.
-LONG_PART = 100
 #: Characters of parts and of words that a task remembers.
 MEMORY = 30_000_000
 
@@ -96,14 +94,9 @@ class PartTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        long = list({p for parts in split for p in parts if len(p) > LONG_PART})
-        once = dict(zip(long, self._whole(long)))
-        self.known.learn([[p for p in parts if len(p) <= LONG_PART] for parts in split] if long else split)
+        self.known.learn(split)
         for parts in split:
-            if once:
-                yield b"".join([self.known[p] if len(p) <= LONG_PART else once[p] for p in parts])
-            else:
-                yield b"".join(map(self.known.__getitem__, parts))
+            yield b"".join(map(self.known.__getitem__, parts))
 
 
 @lru_cache(1)
@@ -112,8 +105,10 @@ def part_tokenizer(vocabulary: str) -> PartTokenizer:
     return PartTokenizer(vocabulary)
 
 
-def cut_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 2048, end: int = 0, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The pieces of every document: piece (from 0), start, length, ids_crc32 and ids (binary).
+def cut_pieces(
+    docs: DataFrame, vocabulary: str | None = None, size: int = 2048, end: int = 0, id_col: str = "doc_id", text: str = "text", with_ids: bool = True
+) -> DataFrame:
+    """The pieces of every document: piece (from 0), start, length, ids_crc32 and, if wanted, ids (binary).
 
     ``vocabulary`` is the path of a tokenizers file, by default word_bpe_49k.json
     in the folder that TOKENIZER_DIR names.  The id ``end`` follows each document.
@@ -130,12 +125,12 @@ def cut_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 2048,
             for ids in tokenizer.encode([t or "" for t in texts]):
                 ids += last
                 cuts = [ids[at : at + 4 * size] for at in range(0, len(ids), 4 * size)]
-                pieces.append([{"piece": i, "start": i * size, "length": len(c) // 4, "ids_crc32": zlib.crc32(c), "ids": c} for i, c in enumerate(cuts)])
+                pieces.append([(i, i * size, len(c) // 4, zlib.crc32(c), *([c] if with_ids else [])) for i, c in enumerate(cuts)])
             return {"pieces": pieces}
 
         return cut
 
-    fields = "pieces array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>"
+    fields = f"pieces array<struct<piece:int,start:long,length:long,ids_crc32:long{',ids:binary' if with_ids else ''}>>"
     return map_texts(docs, prepare, fields, (id_col,), text).select(id_col, F.inline("pieces"))
 
 
@@ -267,5 +262,5 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = 2
 
     ``cut_pieces`` with the same arguments gives the token ids for each piece.
     """
-    pieces = cut_pieces(docs, vocabulary, size, id_col=id_col, text=text).drop("ids")
+    pieces = cut_pieces(docs, vocabulary, size, id_col=id_col, text=text, with_ids=False)
     return pack(materialize(pieces, "token-pieces"), size)
