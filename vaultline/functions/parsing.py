@@ -15,9 +15,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 # White space as Python's str.strip() sees it, as a Java regex class.
 _WS = r"[\s\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_INTEGRAL = r"^[+-]?[0-9]+(\.0*)?$"
+_INTEGRAL = r"^[+-]?[0-9]+(\.0*)?\z"
 _LEADING_INT = r"^([+-]?[0-9]+)"
-_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:

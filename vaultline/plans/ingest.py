@@ -24,7 +24,7 @@ REJECTS_SCHEMA = "object_key STRING, line_no BIGINT, reason STRING"
 
 def raw_lines(spark: SparkSession, base_uri: str, keys: list[str]) -> DataFrame:
     """``object_key``, ``line_no`` and the five log fields as text, for every listed object."""
-    return ingest_objects(spark, base_uri, keys, LOG_FIELDS)
+    return ingest_objects(spark, base_uri, keys, LOG_FIELDS).withColumnRenamed("record_no", "line_no")
 
 
 def scan_objects(spark: SparkSession, base_uri: str, keys: list[str]) -> DataFrame:

@@ -1,114 +1,206 @@
-"""CSV objects in a bucket, read in one distributed pass and bound by header name.
-
-Spark's CSV reader takes the column order of the first file for every file, so
-objects whose headers list the columns in another order would bind by
-position.  Here every object is read as text lines instead; each line gets its
-object and its position in the object, the first line of each object is its
-header, and every other line is parsed by Spark's own CSV parser
-(``from_csv``) and bound to the names of its object's header.
-
-Line numbers come from the input splits: within a split, rows keep their file
-order, so a line's number is the count of lines in earlier splits of the same
-object plus its position in its split.  This keeps large objects split across
-many tasks instead of reading each object whole in one task.
+"""CSV objects in a bucket, read in parallel and bound by header name.
+
+Objects are read as lines of text, large ones in several splits by different
+tasks.  A quoted field may hold line breaks, so a line doesn't tell by itself
+whether it begins a record, and a record can reach over the end of a split.
+What tells is the number of quotes before the line: after an odd number the
+line lies inside a quoted field.
+
+The text is therefore read twice.  The first pass only counts the quotes of
+each split and takes each object's header; running sums then say which splits
+begin inside a field.  The second pass puts the records together and parses
+them.  Pieces of records cut by a split's border are set aside and joined
+afterwards.  Objects whose headers list the columns in other orders are bound
+by name.
+
+Fields that hold quotes must be quoted and their quotes doubled, as CSV writers
+do.
 """
 
 from __future__ import annotations
 
 import csv
+import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+from vaultline.session import materialize
 
+#: Different header lines among all objects of a read.
+MOST_HEADERS = 10_000
+#: Splits whose few numbers are sent to every task; more are joined by a shuffle.
+MOST_SENT = 500_000
+#: A field can be as long as its object.
+LONGEST_FIELD = 2**31 - 1
 
-def _field_schema(width: int) -> str:
-    return ", ".join(f"_c{i} STRING" for i in range(width))
-
-
-def _as_array(parsed: F.Column, width: int) -> F.Column:
-    return F.array(*[parsed.getField(f"_c{i}") for i in range(width)])
+SPLIT = ["path", "block"]
 
 
 def object_paths(base_uri: str, keys: list[str]) -> list[str]:
     """The full paths of the listed objects, each distinct key once, in first-listed order."""
-    seen: dict[str, None] = {}
-    for k in keys:
-        seen.setdefault(k.lstrip("/"), None)
-    return [f"{base_uri.rstrip('/')}/{k}" for k in seen]
+    return [f"{base_uri.rstrip('/')}/{k}" for k in dict.fromkeys(k.lstrip("/") for k in keys)]
 
 
-def numbered_lines(raw: DataFrame) -> DataFrame:
-    """Number the lines of each object from 0 (the header line).
+def escaped(path: str) -> str:
+    """A path that names only itself where patterns are expanded."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of the given files with their path and the place where their split begins."""
+    return with_split(spark.read.option("lineSep", "\n").text([escaped(p) for p in paths]))
 
-    ``raw`` holds ``value`` (the line text) and the scan's ``_metadata``
-    columns ``file_path`` and ``file_block_start`` as ``path`` and ``block``.
-    """
-    tagged = raw.withColumn("_seq", F.monotonically_increasing_id())
-    splits = tagged.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = tagged.join(splits.select("path", "block", "_first", "_before"), ["path", "block"])
-    idx = (F.col("_before") + F.col("_seq") - F.col("_first")).cast("long")
-    return joined.select("path", idx.alias("line_idx"), "value")
-
-
-def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every physical line of the given files with its path and 0-based line index."""
-    raw = spark.read.text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
-    return numbered_lines(raw)
 
+def with_split(lines: DataFrame) -> DataFrame:
+    """``value`` of a text source with path and block, which name its split."""
+    return lines.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
 
-def most_fields(lines: DataFrame) -> int:
-    """An upper bound on the fields of any line: its commas plus one."""
-    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
-    return (lines.agg(F.max(commas)).first()[0] or 0) + 1
 
+def parse_records(records: list[str]) -> list[list[str]]:
+    """The fields of each record; a record that can't be parsed has none."""
+    csv.field_size_limit(LONGEST_FIELD)
+    records = [r.removesuffix("\r") for r in records]
+    try:
+        parsed = list(csv.reader(records))
+        if len(parsed) == len(records):
+            return parsed
+    except csv.Error:
+        pass
+    parsed = []
+    for record in records:
+        try:
+            rows = list(csv.reader([record]))
+        except csv.Error:
+            rows = []
+        parsed.append(rows[0] if len(rows) == 1 else [])
+    return parsed
 
-def header_positions(lines: DataFrame, names: list[str]) -> tuple[DataFrame, int]:
-    """Per object, the 1-based position of each wanted name in its header line, and the last of all.
 
-    Header lines are one short row per object, so they are read in one small
-    action (the caller already holds the list of objects) and parsed with the
-    same CSV rules as the data.  Raises if an object's header lacks a name.
+def split_table(lines: DataFrame, names: list[str], n_objects: int | None) -> tuple[DataFrame, list[list[int]]]:
+    """A stored row for each split, and for each different header the places of ``names``.
+
+    Columns: path, block, split (a number), inside (whether it begins within a
+    quoted field) and layout (the header's number).  Raises if a header lacks a
+    name, or if fewer than ``n_objects`` objects have a header line.
+    """
+    quotes = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    # A split is read by one task, in order, so its first value is its first line.
+    splits = lines.groupBy(*SPLIT).agg(quotes.alias("quotes"), F.first("value").alias("header"))
+    so_far = Window.partitionBy("path").orderBy("block")
+    before = F.coalesce(F.sum("quotes").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    header = F.rtrim(F.first("header").over(so_far), F.lit("\r"))
+    splits = materialize(splits.select(*SPLIT, (before % 2 == 1).alias("inside"), header.alias("header")), "csv-splits")
+
+    begins = splits.where("block = 0")
+    if n_objects is not None and (found := begins.count()) < n_objects:
+        raise ValueError(f"{n_objects - found} of {n_objects} objects are empty: they lack a header column among {names}")
+    headers = [r["header"] for r in begins.select("header").distinct().limit(MOST_HEADERS + 1).collect()]
+    if len(headers) > MOST_HEADERS:
+        raise ValueError(f"more than {MOST_HEADERS} different headers; are these objects CSV files with a header line?")
+    layouts = []
+    for fields in parse_records(headers):
+        if missing := [n for n in names if n not in fields]:
+            raise ValueError(f"objects lack a header column among {names}: {missing} not in {fields[:50]}")
+        layouts.append([fields.index(n) for n in names])
+    numbers = splits.sparkSession.createDataFrame([(h, i) for i, h in enumerate(headers)], "header string, layout int")
+    numbered = splits.join(F.broadcast(numbers), "header").select(*SPLIT, F.monotonically_increasing_id().alias("split"), "inside", "layout")
+    return materialize(numbered, "csv-splits"), layouts
+
+
+def complete_records(lines: pa.Array, held: list[str], inside: bool) -> tuple[list[str], list[str], bool]:
+    """From consecutive lines: the records that end in them, the lines of one still unfinished, and whether a field is open.
+
+    ``held`` and ``inside`` are what the lines before left behind.
     """
-    spark = lines.sparkSession
-    rows = lines.where(F.col("line_idx") == 0).select("path", "value").collect()
-    mapping, bad = [], []
-    for r in rows:
-        header = next(csv.reader([r["value"]]), [])
-        if any(n not in header for n in names):
-            bad.append(r["path"])
-            continue
-        mapping.append((r["path"], [header.index(n) + 1 for n in names]))
-    if bad:
-        raise ValueError(f"objects lack a header column among {names}: {bad[:5]}")
-    width = max([len(names), *(max(places) for _, places in mapping)])
-    return spark.createDataFrame(mapping, "path STRING, _pos ARRAY<INT>"), width
-
-
-def bind_by_header(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Parse numbered lines as CSV and bind fields to ``names`` by each object's header.
-
-    Returns ``path``, ``line_no`` (data lines from 1) and one string column per
-    name, with CSV quoting undone and text otherwise as in the line.  Fields a
-    short line lacks are NULL and surplus ones are ignored.  Raises if some object's header lacks a name.
+    open_after = (np.cumsum(pc.count_substring(lines, '"').to_numpy()) + inside) % 2 == 1
+    values, ends = lines.to_pylist(), (np.flatnonzero(~open_after) + 1).tolist()
+    if not ends:
+        return [], held + values, True
+    records = values if len(ends) == len(values) else ["\n".join(values[i:j]) for i, j in zip([0, *ends], ends)]
+    if held:
+        records[0] = "\n".join([*held, records[0]])
+    return records, values[ends[-1] :], bool(open_after[-1])
+
+
+def read_records(lines: DataFrame, names: list[str], n_objects: int | None = None) -> DataFrame:
+    """The records of CSV objects: path, record_no (from 1 in each object) and the named fields as text.
+
+    ``lines`` has value, path and block as ``text_lines`` gives them.  Quoting is
+    undone and text otherwise kept.  Fields that a short record lacks are NULL,
+    surplus ones are ignored.
     """
-    positions, width = header_positions(lines, names)
-    schema = _field_schema(width)
-    options = {**CSV_OPTIONS, "maxColumns": str(max(width, most_fields(lines)) + 1)}
-    data = lines.where(F.col("line_idx") > 0).select(
-        "path", F.col("line_idx").alias("line_no"), F.from_csv("value", schema, options).alias("_p")
+    splits, layouts = split_table(lines, names, n_objects)
+    info = splits.select(*SPLIT, "split", "inside", "layout")
+    if splits.count() <= MOST_SENT:
+        placed = lines.join(F.broadcast(info), SPLIT).select("split", "inside", "layout", "value")
+    else:
+        ordered = lines.withColumn("place", F.monotonically_increasing_id()).join(info, SPLIT)
+        placed = ordered.repartition("split").sortWithinPartitions("split", "place").select("split", "inside", "layout", "value")
+    fields = ", ".join(f"`{n}` string" for n in names)
+    columns = ["split", "place", *names, "cut"]
+
+    def bound(records: list[str], layout: int) -> list[pa.Array]:
+        parsed = parse_records(records)
+        return [pa.array([r[at] if at < len(r) else None for r in parsed], pa.string()) for at in layouts[layout]]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cut(split: int, place: int, text: str) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([split]), pa.array([place]), *[pa.nulls(1, pa.string())] * len(names), pa.array([text])], columns)
+
+        split, place, held, inside = None, 0, [], False
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
+            for start, end in zip(edges[:-1], edges[1:]):
+                if start == end:
+                    continue
+                if numbers[start] != split:
+                    if held:
+                        yield cut(split, place, "\n".join(held))
+                    split, held, inside = int(numbers[start]), [], batch.column(1)[start].as_py()
+                    # The rest of a record that an earlier split began has place -1.
+                    place = -1 if inside else 0
+                records, held, inside = complete_records(batch.column(3).slice(start, end - start), held, inside)
+                if place < 0 and records:
+                    yield cut(split, place, records[0])
+                    place, records = 0, records[1:]
+                if records:
+                    n = len(records)
+                    places = pa.array(np.arange(place, place + n))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(n, split)), places, *bound(records, batch.column(2)[start].as_py()), pa.nulls(n, pa.string())], columns
+                    )
+                    place += n
+        if held:
+            yield cut(split, place, "\n".join(held))
+
+    parsed = materialize(placed.mapInArrow(parse, f"split long, place long, {fields}, cut string"), "csv-records")
+
+    # Records begun in earlier splits of the same object give each split its first number.
+    begun = parsed.where("place >= 0").groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.join(begun, "split", "left").select(
+        "split", *SPLIT, "layout", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    data = data.select("path", "line_no", _as_array(F.col("_p"), width).alias("_f"))
-    bound = data.join(F.broadcast(positions.select("path", "_pos")), "path")
-    cols = [F.try_element_at(F.col("_f"), F.col("_pos")[i]).alias(n) for i, n in enumerate(names)]
-    return bound.select("path", "line_no", *cols)
+    numbered = parsed.join(offsets, "split").withColumn("record_no", F.col("before") + F.col("place"))
+    whole = numbered.where("cut IS NULL AND record_no > 0").select("path", "record_no", *names)
+
+    parts = F.sort_array(F.collect_list(F.struct("block", "cut")))
+    cut = numbered.where("cut IS NOT NULL").groupBy("path", "record_no", "layout").agg(parts.alias("parts")).where("record_no > 0")
+    cut = cut.select("path", "record_no", "layout", F.array_join("parts.cut", "\n").alias("text"))
+
+    def parse_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                yield pa.RecordBatch.from_arrays([row.column(0), row.column(1), *bound(row.column(3).to_pylist(), row.column(2)[0].as_py())], ["path", "record_no", *names])
+
+    return whole.unionByName(cut.mapInArrow(parse_joined, f"path string, record_no long, {fields}"))
 
 
 def relative_key(path_col: F.Column, base_uri: str) -> F.Column:
@@ -124,13 +216,13 @@ def relative_key(path_col: F.Column, base_uri: str) -> F.Column:
 
 
 def ingest_objects(spark: SparkSession, base_uri: str, keys: list[str], names: list[str]) -> DataFrame:
-    """Read the listed objects under ``base_uri`` in one distributed read.
+    """The records of the listed objects under ``base_uri``, with object_key and record_no.
 
-    A key listed twice is read once; a listed key with no object fails the
-    read before any row is returned.  Output: ``object_key``, ``line_no`` and
-    the named fields as text, empty fields as NULL.
+    A key listed twice is read once.  A listed key with no object, or with one
+    that lacks a header line or a named column, fails the read before any row is
+    returned.  The named fields are text, empty ones NULL.
     """
-    lines = read_text_lines(spark, object_paths(base_uri, keys))
-    bound = bind_by_header(lines, names)
+    paths = object_paths(base_uri, keys)
+    records = read_records(text_lines(spark, paths), names, len(paths))
     fields = [F.when(F.col(n) != "", F.col(n)).alias(n) for n in names]
-    return bound.select(relative_key(F.col("path"), base_uri).alias("object_key"), "line_no", *fields)
+    return records.select(relative_key(F.col("path"), base_uri).alias("object_key"), "record_no", *fields)

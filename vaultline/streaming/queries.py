@@ -17,7 +17,7 @@ from vaultline.plans import reports, staging
 from vaultline.functions.audit import DEFAULT_LOAD_SRC
 from vaultline.operators.quality import missing_hub_keys
 from vaultline.operators.vault_joins import LINK_KEY, hub_lookup, link_key
-from vaultline.sources.csv_objects import bind_by_header, numbered_lines, relative_key
+from vaultline.sources.csv_objects import read_records, relative_key
 from vaultline.sources.tables import Vault
 from vaultline.streaming.sinks import BatchDataset
 
@@ -183,8 +183,8 @@ def stage_objects(lines: DataFrame, landing: str, root: str, checkpoint: str, av
     rejects = BatchDataset(spark, root, "rejects", REJECT_SCHEMA)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        bound = bind_by_header(numbered_lines(batch), staging.LOG_FIELDS)
-        raw = bound.select(relative_key(F.col("path"), landing).alias("object_key"), "line_no", *staging.LOG_FIELDS)
+        bound = read_records(batch, staging.LOG_FIELDS)
+        raw = bound.select(relative_key(F.col("path"), landing).alias("object_key"), F.col("record_no").alias("line_no"), *staging.LOG_FIELDS)
         typed = staging.type_lines(raw).persist()
         rejects.write(staging.rejected(typed), batch_id)
         staged.write(staging.accepted(typed), batch_id)

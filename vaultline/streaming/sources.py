@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from vaultline.sources.csv_objects import with_split
 
 LOG_SCHEMA = "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, datetime TIMESTAMP_NTZ"
 
@@ -18,11 +19,7 @@ def log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", m
 
 def object_line_stream(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
     """Text lines of CSV objects landing anywhere below ``landing``, with their file and split."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(landing).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
+    return with_split(reader.load(landing))
