@@ -18,13 +18,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.plans import staging, vault_load
-from vaultline.plans.ledger import Ledger
+from vaultline.plans.ledger import CommittedTables
 
 LINK_DATA_SCHEMA = (
     "hk_l_user_group_activity BIGINT, hk_user_id BIGINT, hk_group_id BIGINT, load_dt TIMESTAMP_NTZ, "
@@ -43,25 +42,7 @@ SETTLED_SCHEMA = "settled STRING, attempt STRING"
 OBJECTS_SCHEMA = "object_key STRING, attempt STRING"
 
 
-@dataclass
-class IncrementalVault:
-    spark: SparkSession
-    root: str
-
-    def __post_init__(self):
-        self.root = self.root.rstrip("/")
-        self.ledger = Ledger(self.spark, f"{self.root}/_ledger")
-
-    def _dataset(self, name: str, schema: str) -> DataFrame:
-        path = f"{self.root}/{name}"
-        try:
-            rows = self.spark.read.schema(schema).parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            rows = self.spark.createDataFrame([], schema)
-        return self.ledger.visible(rows)
-
+class IncrementalVault(CommittedTables):
     def link(self) -> DataFrame:
         return self._dataset("link", LINK_DATA_SCHEMA).select(*vault_load.LINK_COLUMNS)
 
@@ -84,10 +65,6 @@ class IncrementalVault:
         """The object_key of every object that a committed load holds."""
         return self._dataset("objects", OBJECTS_SCHEMA).select("object_key")
 
-    def _append(self, name: str, rows: DataFrame, attempt: str) -> None:
-        out = rows.withColumn("attempt", F.lit(attempt))
-        out.write.mode("append").partitionBy("attempt").parquet(f"{self.root}/{name}")
-
     def load(
         self,
         load_id: str,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,3 +51,30 @@ class Ledger:
     def visible(self, rows: DataFrame) -> DataFrame:
         """Rows of committed attempts only; ``rows`` carries an ``attempt`` column."""
         return rows.join(self.committed().select("attempt"), "attempt", "left_semi")
+
+
+@dataclass
+class CommittedTables:
+    """Tables below one folder that grow by committed loads only."""
+
+    spark: SparkSession
+    root: str
+
+    def __post_init__(self):
+        self.root = self.root.rstrip("/")
+        self.ledger = Ledger(self.spark, f"{self.root}/_ledger")
+
+    def _dataset(self, name: str, schema: str) -> DataFrame:
+        """The committed rows of a table; ``schema`` ends with the column attempt."""
+        path = f"{self.root}/{name}"
+        try:
+            rows = self.spark.read.schema(schema).parquet(path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            rows = self.spark.createDataFrame([], schema)
+        return self.ledger.visible(rows)
+
+    def _append(self, name: str, rows: DataFrame, attempt: str) -> None:
+        out = rows.withColumn("attempt", F.lit(attempt))
+        out.write.mode("append").partitionBy("attempt").parquet(f"{self.root}/{name}")
