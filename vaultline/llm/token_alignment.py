@@ -23,9 +23,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -92,9 +95,14 @@ class Aligner:
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
         values = byte_values()
-        self.bytes_a = {i: bytes(map(values.__getitem__, t)) for t, i in self.first.get_vocab(with_added_tokens=False).items() if set(t) <= values.keys()}
+        vocabulary = self.first.get_vocab()
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            if values.keys() >= set(token):
+                self.bytes_a[i] = bytes(map(values.__getitem__, token))
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_b = Vocabulary(model).surface
+        self.names = [*map(str, range(max(len(self.bytes_a), len(self.bytes_b))))]
         self.known = PartMemory(self._align, 8_000_000)
 
     def _align(self, parts: list[str]) -> Iterator[tuple | None]:
@@ -102,28 +110,30 @@ class Aligner:
         encoded = self.first.encode_batch_fast(parts, add_special_tokens=False)
         # The model puts a space in front itself.
         pieces = self.second.encode([p[1:] for p in parts], num_threads=1)
+        bytes_a, bytes_b, names = self.bytes_a, self.bytes_b, self.names
         for part, first, b in zip(parts, encoded, pieces):
-            a = first.ids
-            whole = part.encode()
-            bytes_a, bytes_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(bytes_a) != whole or b"".join(bytes_b) != whole:
+            a, whole = first.ids, part.encode()
+            cut_a, cut_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
+            if b"".join(cut_a) != whole or b"".join(cut_b) != whole:
                 yield None
                 continue
-            ends_a, ends_b = np.cumsum([len(x) for x in bytes_a]).tolist(), np.cumsum([len(x) for x in bytes_b]).tolist()
-            found = groups(ends_a, ends_b)
-            text = ";".join([f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in found])
-            links: Counter = Counter()
+            found = groups([*accumulate(map(len, cut_a))], [*accumulate(map(len, cut_b))])
+            links: dict[int, int] = {}
+            text = []
             for i, j, k, m in found:
                 if j - i == 1 == m - k:
-                    links[a[i] * PAIR + b[k]] += 1
-                else:
-                    others = Counter(b[k:m]).items()
-                    for x, n in Counter(a[i:j]).items():
-                        for y, o in others:
-                            links[x * PAIR + y] += n * o
-            pairs = np.fromiter(links.keys(), np.int64, len(links)).tobytes()
-            times = np.fromiter(links.values(), np.int64, len(links)).tobytes()
-            yield len(a), len(b), len(found), sum(links.values()), text, pairs, times
+                    pair = a[i] * PAIR + b[k]
+                    links[pair] = links.get(pair, 0) + 1
+                    text.append(f"{names[a[i]]}|{names[b[k]]}")
+                    continue
+                text.append(f"{','.join([names[x] for x in a[i:j]])}|{','.join([names[y] for y in b[k:m]])}")
+                # Ids that a long group repeats are paired once.
+                others = Counter(b[k:m]).items() if m - k > 8 else [(y, 1) for y in b[k:m]]
+                for x, n in Counter(a[i:j]).items() if j - i > 8 else [(x, 1) for x in a[i:j]]:
+                    for y, o in others:
+                        pair = x * PAIR + y
+                        links[pair] = links.get(pair, 0) + n * o
+            yield len(a), len(b), len(found), sum(links.values()), ";".join(text), array("q", links).tobytes(), array("q", links.values()).tobytes()
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text what ``_align`` gives for a part, with the digest of the groups and sorted pairs."""
@@ -148,6 +158,12 @@ class Aligner:
             yield *sums.tolist(), digest, distinct, linked
 
 
+@lru_cache(1)
+def aligner(byte_level: str, model: bytes) -> Aligner:
+    """Kept by a worker from task to task, with the parts it knows."""
+    return Aligner(byte_level, model)
+
+
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
     edges = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
@@ -168,13 +184,13 @@ def align_texts(docs: DataFrame, byte_level: str | None = None, model: str | Non
     schema = T.StructType([chosen.schema[0], *T._parse_datatype_string(fields).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*data.value)
+        align = aligner(*data.value).align
         # Blocks never reach over tasks, so their numbers begin with the task's.
         block, filled = TaskContext.get().partitionId() << 32, 0
         for whole in batches:
             for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 part = whole.slice(start, TEXTS_AT_ONCE)
-                rows, blocks = list(aligner.align(part.column(1).to_pylist())), []
+                rows, blocks = list(align(part.column(1).to_pylist())), []
                 for row in rows:
                     if filled and filled + len(row[5]) > block_pairs:
                         block, filled = block + 1, 0
