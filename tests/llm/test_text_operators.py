@@ -305,3 +305,9 @@ def test_models_on_held_out_documents(spark, sf01):
     judged = site_quality.classify_quality(docs, labels.where(~out), F.col("source"), F.col("lang")).drop("quality").where(out).join(labels, "doc_id")
     right, n = judged.select(F.count_if(F.col("kept").cast("int") == F.col("quality")), F.count(F.lit(1))).first()
     assert right >= 0.95 * n
+
+
+def test_long_runs_of_digits_are_no_addresses():
+    texts = ["0" * 100_000 + ".1.1.1", "0" * 5_000 + "7.1.1.1", "9" * 200_000, "1.2.3.4.5.6.7.8 300.1.1.1.1"]
+    found = [[text[a:b] for kind, a, b in personal_data.exact_spans(text) if kind == "ip"] for text in texts]
+    assert found == [[texts[0]], [texts[1]], [], ["1.2.3.4", "5.6.7.8"]]

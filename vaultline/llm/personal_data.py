@@ -31,7 +31,7 @@ KINDS = (*EXACT, "id")
 LABELERS = 5
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Looser shapes, kept only if the classifier accepts them.
@@ -80,7 +80,8 @@ def exact_spans(text: str) -> Iterator[Span]:
             done = found.end()
         at = text.find("@", max(at + 1, done))
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in parts):
             yield "ip", m.start(), m.end()
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
