@@ -70,6 +70,16 @@ def test_recreated_tables(spark, sf0001):
         wh.insert("notes", spark.createDataFrame([("eleven char",)], "note string"))
 
 
+def test_tables_of_an_earlier_session_are_recreated(spark):
+    first = Warehouse.fresh(spark, "earlier_session")
+    first.save("notes", spark.range(4))
+    later = Warehouse(spark, first.root, first.database)
+    assert later.clear("notes", "note VARCHAR(10)") == 4
+    assert (later.table("notes").columns, later.table("notes").count()) == (["note"], 0)
+    (kept,) = [t.name for t in spark.catalog.listTables(first.database) if t.name.startswith("notes_before_")]
+    assert later.table(kept).count() == 4
+
+
 def test_staging_shows_old_rows_until_the_switch(spark):
     wh = Warehouse.fresh(spark, "switch_test")
     old, new = spark.range(3), spark.range(5)

@@ -93,15 +93,19 @@ class Warehouse:
         self._saved.add(table)
 
     def clear(self, table: str, schema: str) -> int:
-        """Create ``table`` empty, after dropping it with its files; returns the rows it held.
+        """Create ``table`` empty in place of the one there was; returns the rows that one held.
 
-        Only tables that this object stored are dropped; any other of that name
-        is an error.
+        A table that this object stored is dropped with its files.  Any other,
+        such as one of an earlier session, isn't ours to delete: it keeps its
+        rows under the name ``<table>_before_<number>``.
         """
         q, held = self.name(table), 0
-        if table in self._saved:
+        if self.spark.catalog.tableExists(q):
             held = self.table(table).count()
-            self.spark.sql(f"DROP TABLE {q}")
+            if table in self._saved:
+                self.spark.sql(f"DROP TABLE {q}")
+            else:
+                self.spark.sql(f"ALTER TABLE {q} RENAME TO {q}_before_{uuid.uuid4().hex[:12]}")
         self.spark.sql(f"CREATE TABLE {q} ({schema}) USING parquet")
         self._saved.add(table)
         return held
