@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from vaultline.llm.remembered import PartMemory
-from vaultline.llm.texts import map_texts
+from vaultline.llm.texts import byte_values, map_texts
 from vaultline.session import materialize
 
 #: Tasks that number the pieces of one length.
@@ -38,7 +39,6 @@ NUMBERED_BY = 256
 #: Characters of parts and of words that a task remembers.
 MEMORY = 30_000_000
 
-WORD_END = "</w>"
 #: One word of Latin letters with signs around it that never join letters.
 PLAIN = re.compile(r"([.,;:!?()|-]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?()|-]*)")
 
@@ -46,16 +46,16 @@ PLAIN = re.compile(r"([.,;:!?()|-]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?()|-]*)")
 class PartTokenizer:
     """Token ids of white-space separated parts, as little-endian 32-bit numbers.
 
-    Right for vocabularies that drop white space and case, split letters from
-    signs and mark the last token of each word.
+    Right for byte-level vocabularies that drop white space and case and split
+    letters from signs.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        names = self.tokenizer.get_vocab()
-        self.is_last = np.zeros(max(names.values()) + 1, bool)
-        self.is_last[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
+        self.model = self.tokenizer.model
+        stands_for = {byte: character for character, byte in byte_values().items()}
+        self.letters = {code: "".join(stands_for[b] for b in chr(code).encode()) for code in range(0xC0, 0x100)}
         joined, words = self._whole(["Été,\n (a) ", "été"])[0], self._words(["été", ",", "(", "a", ")"])
         if joined != b"".join(words):
             raise ValueError("the vocabulary doesn't tokenize words on their own, so texts can't be cut between them")
@@ -66,16 +66,11 @@ class PartTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of runs of letters or signs; many are encoded as one text, which is faster."""
-        for start in range(0, len(words), 1_000):
-            some = words[start : start + 1_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()
-            if len(ends) != len(some) - some.count(""):
-                raise ValueError("a word has no last token, or several")
-            data = ids.tobytes()
-            cuts = zip([0, *ends], ends)
-            yield from (data[slice(*next(cuts))] if word else b"" for word in some)
+        """The ids of runs of small Latin letters or of signs, which the model takes as they are, with bytes for letters."""
+        tokenize, letters = self.model.tokenize, self.letters
+        for word in words:
+            ids = [token.id for token in tokenize(word if word.isascii() else word.translate(letters))]
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     def _parts(self, parts: list[str]) -> Iterator[bytes]:
         """The ids of any parts.  Plain words share what is known of them in other case or between other signs."""

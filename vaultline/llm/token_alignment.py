@@ -41,7 +41,7 @@ from tokenizers import Tokenizer
 
 from vaultline.llm.pieces import Vocabulary, model_bytes
 from vaultline.llm.remembered import PartMemory
-from vaultline.llm.texts import TEXTS_AT_ONCE
+from vaultline.llm.texts import TEXTS_AT_ONCE, byte_values
 from vaultline.session import materialize
 
 #: Distinct pairs of its documents after which a block is full; one document can hold more.
@@ -53,17 +53,6 @@ PAIR = 1 << 32
 CUT = re.compile(r"(?<=[^ ])(?= [^\s\u180e])")
 
 
-def byte_values() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the
-    characters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 def groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     """Groups of tokens as (first, end) of ``a`` and (first, end) of ``b``, in order.
 
