@@ -55,17 +55,6 @@ def map_texts(
     return chosen.mapInArrow(run, schema)
 
 
-def byte_values() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the
-    characters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 def joined_spans(spans: Iterable[Span], kinds: tuple[str, ...]) -> str:
     """``kind:start:end`` by start and then by the order of ``kinds``, comma-joined."""
     rank = {k: i for i, k in enumerate(kinds)}
