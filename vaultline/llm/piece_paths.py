@@ -16,22 +16,28 @@ their row.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vaultline.llm.pieces import SPACE_MARK, Remembered, Vocabulary, model_bytes
+from vaultline.llm.pieces import Vocabulary, model_bytes
 from vaultline.llm.texts import map_texts
 
 Path = tuple[float, tuple[int, ...]]
 
 #: Below the worst piece's score, that of a character spelled in bytes.
 UNKNOWN_PENALTY = 10.0
+#: Memory for the best paths of parts in each worker process; twice this while older ones are kept.
+PATH_BYTES = 160 << 20
+#: What a part costs beside its characters and ids: its row and its place in the dictionary.
+ROW_BYTES = 130
 
 
 class Lattice:
@@ -150,22 +156,55 @@ def spell(ids: Iterable[int], surface: list[bytes]) -> str:
     return text[1:] if text[:1] == " " else text
 
 
-@lru_cache(maxsize=1)
-def remembered_paths(model: bytes) -> tuple[Vocabulary, Lattice, Remembered]:
-    """The vocabulary, its lattice; and by part, its best path and whether that decodes to the part.
+class PartPaths(dict):
+    """Best paths by part, worked out when a part first comes up; a part's value is its row in the columns.
 
-    A worker process keeps them for the tasks that follow.
+    Parts are weighed with their paths, so a few long lines without spaces take
+    no more memory than many short words.  When ``limit`` bytes are full, parts
+    that don't come up again before the next time are dropped.
     """
-    vocabulary = Vocabulary(model)
-    lattice = Lattice(vocabulary)
 
-    def compute(new: list[str]) -> Iterator[tuple]:
-        for part in new:
-            ids, score, loss = lattice.best_path(part)
-            spelled = b"".join(map(vocabulary.surface.__getitem__, ids))
-            yield ids, score, loss, spelled == part.replace(SPACE_MARK, " ").encode()
+    def __init__(self, lattice: Lattice, limit: int = PATH_BYTES):
+        super().__init__()
+        self.lattice, self.limit = lattice, limit
+        self._begin()
+        self.older, self.older_columns = {}, self.columns
+
+    def _begin(self) -> None:
+        self.weight = 0
+        # Ids of all paths one after the other, where each ends, its score, and what the next one loses.
+        self.columns = array("i"), array("q", [0]), array("d"), array("d")
+
+    def make_room(self) -> None:
+        """Start anew if the memory is full; rows looked up before then no longer hold."""
+        if self.weight > self.limit:
+            self.older, self.older_columns = dict(self), self.columns
+            self.clear()
+            self._begin()
+
+    def __missing__(self, part: str) -> int:
+        old = self.older.get(part)
+        if old is None:
+            path, score, loss = self.lattice.best_path(part)
+        else:
+            ids, ends, scores, losses = self.older_columns
+            path, score, loss = ids[ends[old] : ends[old + 1]], scores[old], losses[old]
+        ids, ends, scores, losses = self.columns
+        ids.extend(path)
+        ends.append(len(ids))
+        scores.append(score)
+        losses.append(loss)
+        self.weight += getsizeof(part) + 4 * len(path) + ROW_BYTES
+        self[part] = row = len(scores) - 1
+        return row
+
 
-    return vocabulary, lattice, Remembered(compute)
+@lru_cache(maxsize=1)
+def remembered_paths(model: bytes) -> tuple[Vocabulary, Lattice, PartPaths]:
+    """The vocabulary, its lattice and the best paths of parts, which a worker process keeps for the tasks that follow."""
+    vocabulary = Vocabulary(model)
+    lattice = Lattice(vocabulary)
+    return vocabulary, lattice, PartPaths(lattice)
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,7 +213,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
     Returns the id; ``pieces``, the ids of the best path; its ``score``; and
     ``others``, the next best paths, each as its score and its changes to
     ``pieces``: the ids that take the place of those from ``first`` up to
-    ``until``; and ``lossless``, whether decoding gives the text back.
+    ``until``; and ``lossless``, whether ``pieces`` decode to the text.
     """
     data = model_bytes(model)
 
@@ -182,21 +221,16 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
         vocabulary, lattice, known = remembered_paths(data)
 
         def encode(texts: list[str | None]) -> dict[str, list | pa.Array]:
+            known.make_room()
             parts = [vocabulary.parts(t or "") for t in texts]
-            # Most parts come up again and again, so each is looked up once for all texts.
-            number = {part: i for i, part in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
-            known.learn([number])
-            paths, gains, losses, exact = zip(*map(known.__getitem__, number)) if number else ((), (), (), ())
-            gains, losses, exact = np.array(gains, float), np.array(losses, float), np.array(exact, bool)
-            lengths = np.fromiter(map(len, paths), np.int64, len(paths))
-            best = np.fromiter(chain.from_iterable(paths), np.int32)
-            starts = np.cumsum(lengths) - lengths
+            rows = [np.fromiter(map(known.__getitem__, own), np.int64, len(own)) for own in parts]
+            best, stops, gains, losses = map(np.asarray, known.columns)
             scores, others, ids, lossless = [], [], [np.empty(0, np.int32)], []
-            for text_, own in zip(texts, parts):
-                at = np.fromiter(map(number.__getitem__, own), np.int64, len(own))
-                ends = np.cumsum(lengths[at])
-                ids.append(best[np.repeat(starts[at] - ends + lengths[at], lengths[at]) + np.arange(ends[-1] if own else 0)])
-                lossless.append(bool(exact[at].all()) and SPACE_MARK not in (text_ or ""))
+            for body, own, at in zip(texts, parts, rows):
+                starts, lengths = stops[at], stops[at + 1] - stops[at]
+                ends = np.cumsum(lengths)
+                ids.append(best[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if own else 0)])
+                lossless.append(spell(ids[-1].tolist(), vocabulary.surface) == (body or ""))
                 scores.append(float(gains[at].sum()))
                 others.append([])
                 # Only the n - 1 parts that lose least can take another path.
@@ -204,7 +238,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
                 ways = [lattice.best_paths(own[i], n_best) for i in near]
                 for loss, taken in join_paths(ways, losses[at[near]].tolist(), n_best)[1:]:
                     changed = sorted((near[i], ways[i][k][1]) for i, k in taken.items())
-                    edits = [{"first": int(ends[i] - lengths[at[i]]), "until": int(ends[i]), "ids": ids_} for i, ids_ in changed]
+                    edits = [{"first": int(ends[i] - lengths[i]), "until": int(ends[i]), "ids": ids_} for i, ids_ in changed]
                     others[-1].append({"score": scores[-1] - loss, "edits": edits})
             offsets = pa.array(np.cumsum([len(x) for x in ids]).astype(np.int32))
             pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
