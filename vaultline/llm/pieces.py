@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import gc
 import os
 import re
-from collections.abc import Callable, Iterable
-from itertools import chain
 
 import sentencepiece
 
 SPACE_MARK = "▁"
 #: Latin letters, and the signs of ASCII, as ranges for patterns.
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
-#: Parts whose result a task remembers at least before it drops the older ones.
-REMEMBERED = 500_000
 
 
 def model_bytes(path: str | None) -> bytes:
@@ -62,31 +57,3 @@ class Vocabulary:
     def parts(self, text: str) -> list[str]:
         """The text with spaces marked, cut so that every piece lies in one part."""
         return self.part.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
-
-
-class Remembered(dict):
-    """Results by part, computed for all new parts of a batch together.
-
-    When it is full, parts that haven't come up since the last time are dropped.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        super().__init__()
-        self.compute = compute
-        self.older: dict = {}
-
-    def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        new = set(chain.from_iterable(texts)).difference(self)
-        if self.older:
-            again = new.intersection(self.older)
-            self.update((p, self.older[p]) for p in again)
-            new -= again
-        ordered = list(new)
-        # The results hold no cycles; without this, the garbage collector would look through them again and again.
-        gc.disable()
-        self.update(zip(ordered, self.compute(ordered)))
-        gc.freeze()
-        gc.enable()

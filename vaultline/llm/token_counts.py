@@ -13,7 +13,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from vaultline.llm.pieces import Remembered, Vocabulary, model_bytes
+from vaultline.llm.pieces import Vocabulary, model_bytes
+from vaultline.llm.remembered import PartMemory
 from vaultline.llm.texts import map_texts
 
 NEVER = np.iinfo(np.int32).max
@@ -108,6 +109,10 @@ class PairMerger:
         return np.where((after > at) & (part[after] == part[at]), rank, NEVER).astype(np.int32), made
 
 
+#: Characters of parts (each counts for 48 more) whose number of tokens a task remembers.
+MEMORY = 28_000_000
+
+
 def count_tokens(docs: DataFrame, model: str | None = None, limit: int = 4096, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The id, n_bytes, n_tokens and whether there are more tokens than ``limit``, of every document.
 
@@ -118,7 +123,7 @@ def count_tokens(docs: DataFrame, model: str | None = None, limit: int = 4096, i
 
     def prepare():
         vocabulary = Vocabulary(data)
-        counts = Remembered(PairMerger(vocabulary).count)
+        counts = PartMemory(PairMerger(vocabulary).count, MEMORY)
 
         def count(texts: list[str | None]) -> dict[str, list]:
             parts = [vocabulary.parts(t or "") for t in texts]
