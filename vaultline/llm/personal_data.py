@@ -16,8 +16,10 @@ Null texts count as empty.  Repeated rows each get their row.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,12 +33,12 @@ KINDS = (*EXACT, "id")
 LABELERS = 5
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Looser shapes, kept only if the classifier accepts them.
+#: Looser shapes, kept only if the classifier accepts them: addresses that spell out their signs, from "(at)" on, and others.
+SPELLED_OUT = re.compile(r"(?:\(at\)|\[at\]) ?[A-Za-z0-9-]++ ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z]{2,}")
 LOOSE = (
-    ("email", re.compile(r"[A-Za-z0-9._-]+ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]+ ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z]{2,}")),
     ("phone", re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}")),
     ("id", re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")),
 )
@@ -73,7 +75,7 @@ def exact_spans(text: str) -> Iterator[Span]:
     done, at = 0, text.find("@")
     while at >= 0:
         # Everything up to "@" that can belong to a name does; the rest must follow it.
-        start = _run_start(text, done, at)
+        start = _run_start(text, done, at, NAME_CHARACTERS)
         found = DOMAIN.match(text, at) if start < at else None
         if found:
             yield "email", start, found.end()
@@ -95,28 +97,45 @@ def exact_spans(text: str) -> Iterator[Span]:
 NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
-def _run_start(text: str, low: int, at: int) -> int:
-    while at > low and text[at - 1] in NAME_CHARACTERS:
+def _run_start(text: str, low: int, at: int, characters: frozenset[str]) -> int:
+    while at > low and text[at - 1] in characters:
         at -= 1
     return at
 
 
+def loose_spans(text: str) -> Iterator[Span]:
+    """Spans of looser shapes, leftmost first for each shape."""
+    done = 0
+    for m in SPELLED_OUT.finditer(text):
+        name_end = m.start() - (m.start() > done and text[m.start() - 1] == " ")
+        start = _run_start(text, done, name_end, NAME_CHARACTERS - {"%", "+"})
+        if start < name_end:
+            yield "email", start, m.end()
+            done = m.end()
+    for kind, pattern in LOOSE:
+        for m in pattern.finditer(text):
+            yield kind, m.start(), m.end()
+
+
 def candidates(text: str) -> list[tuple[str, int, int, bool, int]]:
     """Proposed spans in order: kind, start, end, whether exact, and the votes as bits."""
     exact = set(exact_spans(text))
     taken = sorted((a, b) for _, a, b in exact)
+    starts = [a for a, _ in taken]
+    # The furthest end of all exact spans up to each one.
+    reach = [0, *accumulate((b for _, b in taken), max)]
     spans = {(*s, True) for s in exact}
-    for kind, pattern in LOOSE:
-        if kind == "email" and "(at)" not in text and "[at]" not in text:
-            continue
-        for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in taken):
-                spans.add((kind, m.start(), m.end(), False))
-    lines = Counter(text.rfind("\n", 0, a) for _, a, _, _ in spans)
-    return [(k, a, b, e, _votes(text, k, a, b, lines)) for k, a, b, e in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))]
+    spans.update((k, a, b, False) for k, a, b in loose_spans(text) if reach[bisect_left(starts, b)] <= a)
+    ordered = sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    lines, line, at = [], -1, 0
+    for _, start, _, _ in ordered:
+        line, at = max(line, text.rfind("\n", at, start)), start
+        lines.append(line)
+    finds = Counter(lines)
+    return [(k, a, b, e, _votes(text, k, a, b, finds[x] > 1)) for (k, a, b, e), x in zip(ordered, lines)]
 
 
-def _votes(text: str, kind: str, start: int, end: int, lines: dict[int, int]) -> int:
+def _votes(text: str, kind: str, start: int, end: int, in_company: bool) -> int:
     found = text[start:end]
     around = text[start - 1 : start] if start else "", text[end : end + 1]
     known = GAZETTEER.get(kind, ())
@@ -125,7 +144,7 @@ def _votes(text: str, kind: str, start: int, end: int, lines: dict[int, int]) ->
         found.lower().endswith(known) if kind == "email" else found.startswith(known) if known else True,
         CONTEXT[kind].search(text, max(0, start - 40), start) is not None,
         not any(c.isalnum() or c in "-./_" for c in around),
-        lines[text.rfind("\n", 0, start)] > 1,
+        in_company,
     )
     return sum(1 << i for i, v in enumerate(votes) if v)
 
