@@ -17,10 +17,11 @@ import bz2
 import lzma
 import re
 import zlib
+from array import array
 from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -96,19 +97,28 @@ def _unescaped(text: str) -> Iterator[Layer]:
         begin = text.rfind("\n", 0, first.start()) + 1
         done = text.find("\n", begin)
         done = len(text) if done < 0 else done
-        out: list[tuple[str, int, int]] = []
+        out, starts, ends = [], array("q"), array("q")
         at = begin
         for m in ESCAPE.finditer(text, begin, done):
-            out += [(text[i], i, i + 1) for i in range(at, m.start())]
+            out.append(text[at : m.start()])
+            starts.extend(range(at, m.start()))
+            ends.extend(range(at + 1, m.start() + 1))
             at = m.end()
             if m["url"]:
-                out += [(c, m.start() + 3 * a, m.start() + 3 * b) for c, a, b in _characters(bytes.fromhex(m["url"].replace("%", "")))]
+                for c, a, b in _characters(bytes.fromhex(m["url"].replace("%", ""))):
+                    out.append(c)
+                    starts.append(m.start() + 3 * a)
+                    ends.append(m.start() + 3 * b)
             else:
                 code = int(m["dec"]) if m["dec"] else int(m["u"] or m["x"] or m["hex"], 16)
                 plain = code < 0x110000 and not 0xD800 <= code < 0xE000
-                out.append((chr(code) if plain else "�", m.start(), at))
-        out += [(text[i], i, i + 1) for i in range(at, done)]
-        yield Layer("".join(c for c, _, _ in out), [a for _, a, _ in out], [b for _, _, b in out])
+                out.append(chr(code) if plain else "�")
+                starts.append(m.start())
+                ends.append(at)
+        out.append(text[at:done])
+        starts.extend(range(at, done))
+        ends.extend(range(at + 1, done + 1))
+        yield Layer("".join(out), starts, ends)
 
 
 def _unpacker(data: bytes):
@@ -176,7 +186,10 @@ def _blocks(text: str) -> Iterator[list[range]]:
     at = 0
     while first := BASE64.search(text, at):
         lines, at = [range(*first.span())], first.end()
-        inline = text[text.rfind("\n", 0, first.start()) + 1 : first.start()].strip("\x20\t>")
+        before = first.start()
+        while before and text[before - 1] in "\x20\t>":
+            before -= 1
+        inline = before and text[before - 1] != "\n"
         while more := NEXT_LINE.match(text, at):
             line, width = range(*more.span("run")), len(lines[-1])
             if len(line) > width and (len(lines) > 1 or not inline):
@@ -199,12 +212,12 @@ def _plain(data: bytes, places: Sequence[int]) -> Iterator[Layer]:
     for text, starts in _texts(data):
         if starts is None:
             widths = (1 if c < "\x80" or "\udc80" <= c <= "\udcff" else 2 if c < "\u0800" else 3 if c < "\U00010000" else 4 for c in text)
-            at = list(accumulate(widths, initial=0))
+            at = array("q", accumulate(widths, initial=0))
             starts, ends = at[:-1], at[1:]
         else:
             ends = range(starts.start + 1, starts.stop + 1, starts.step)
         # Three bytes fill four characters.
-        yield Layer(text, [places[a * 4 // 3] for a in starts], [places[(b * 4 + 2) // 3 - 1] + 1 for b in ends])
+        yield Layer(text, array("q", (places[a * 4 // 3] for a in starts)), array("q", (places[(b * 4 + 2) // 3 - 1] + 1 for b in ends)))
 
 
 def _unpacked(outer: str, large: set[Span], broken: list[int]) -> Iterator[Layer]:
@@ -215,14 +228,15 @@ def _unpacked(outer: str, large: set[Span], broken: list[int]) -> Iterator[Layer
     """
     for lines in _blocks(outer):
         while lines:
-            data = _from_base64(outer, lines)
-            places = lines[0] if len(lines) == 1 else [i for r in lines for i in r]
+            data, places = _from_base64(outer, lines[:1]), lines[0]
+            alone = len(lines) == 1
+            if not alone and data.startswith(MAGIC):
+                # A line can be compressed by itself.
+                _, used, complete = deque(_inflate(data), maxlen=1)[0]
+                alone = complete and used == len(data)
+            if not alone:
+                data, places = _from_base64(outer, lines), array("q", chain.from_iterable(lines))
             if data.startswith(MAGIC):
-                if len(lines) > 1:
-                    # A line can be compressed by itself.
-                    line = _from_base64(outer, lines[:1])
-                    _, used, complete = deque(_inflate(line), maxlen=1)[0]
-                    data = line if complete and used == len(line) else data
                 kinds = set()
                 for inner, used, complete in _inflate(data):
                     if len(inner) >= LAYER_LIMIT:
