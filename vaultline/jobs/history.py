@@ -10,6 +10,7 @@ from vaultline.jobs.quality import TYPED_LINES_SQL, typed_lines
 from vaultline.jobs.vault import VAULT_LOAD_DT
 from vaultline.plans import vault_load
 from vaultline.plans.backfill import DailyLog
+from vaultline.plans.corrections import CorrectedJoiners, corrections
 from vaultline.plans.hubs import HubTable
 from vaultline.plans.incremental import IncrementalVault
 from vaultline.plans.storage import Warehouse
@@ -42,6 +43,38 @@ FROM typed t LEFT JOIN h_users u ON t.user_id = u.user_id LEFT JOIN h_groups g O
 WHERE t.bad_field IS NULL AND (u.user_id IS NULL OR g.group_id IS NULL)
 GROUP BY t.user_id, t.group_id"""
 
+CONVERSION_CORRECTIONS_SQL = """
+WITH held AS (SELECT group_id, user_id, user_id_from, event, datetime, count(*) AS n FROM group_log GROUP BY ALL),
+came AS (SELECT group_id, user_id, user_id_from, event, datetime, count(*) AS n FROM group_log_archive GROUP BY ALL),
+corrected AS (
+    SELECT coalesce(h.group_id, c.group_id) AS group_id, coalesce(h.user_id, c.user_id) AS user_id,
+           coalesce(h.event, c.event) AS event, h.n IS NOT NULL AS was, h.n IS NULL OR h.n > coalesce(c.n, 0) AS stays
+    FROM held h FULL JOIN came c
+      ON h.group_id IS NOT DISTINCT FROM c.group_id AND h.user_id IS NOT DISTINCT FROM c.user_id
+     AND h.user_id_from IS NOT DISTINCT FROM c.user_id_from AND h.event IS NOT DISTINCT FROM c.event
+     AND h.datetime IS NOT DISTINCT FROM c.datetime),
+pairs AS (
+    SELECT hk_group_id, hk_user_id, bool_or(was) AS was, bool_or(stays) AS stays
+    FROM corrected JOIN h_groups USING (group_id) JOIN h_users USING (user_id) WHERE event = 'add' GROUP BY ALL),
+counts AS (
+    SELECT hk_group_id, count(*) FILTER (stays AND NOT was) AS n_gained, count(*) FILTER (was AND NOT stays) AS n_lost,
+           count(*) FILTER (was) AS joiners_before, count(*) FILTER (stays) AS joiners_after
+    FROM pairs GROUP BY hk_group_id),
+authors AS (
+    SELECT hk_group_id, count(DISTINCT hk_user_id) AS n
+    FROM l_groups_dialogs LEFT JOIN l_user_message USING (hk_message_id) GROUP BY hk_group_id)
+SELECT c.*, n / nullif(joiners_before, 0)::DOUBLE AS conversion_before, n / nullif(joiners_after, 0)::DOUBLE AS conversion_after
+FROM counts c LEFT JOIN authors USING (hk_group_id) WHERE n_gained + n_lost > 0"""
+
+
+def conversion_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups whose joiners change when the archive corrects the log: rows the log holds are withdrawn, others added."""
+    log = read_table(spark, data_dir, "group_log")
+    joiners = CorrectedJoiners(spark, new_workspace(spark, "conversion_corrections"))
+    joiners.apply("group_log", log.withColumn("copies", F.lit(1)), first=True)
+    joiners.apply("archive", corrections(log, read_table(spark, data_dir, "group_log_archive")))
+    return joiners.report(Vault.from_dir(spark, data_dir))
+
 
 def log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive into the stored log; returns the days that gained rows."""
