@@ -62,6 +62,12 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_clustered(wh, log, "group_log_clustered", keys, keys, CLUSTER_BUCKETS)
 
 
+def write_group_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log for filters on group or day; returns what each file holds."""
+    wh = Warehouse.fresh(spark, "write_group_day_layout")
+    return storage.file_ranges(storage.write_group_day_layout(wh, read_table(spark, data_dir, "group_log"), "group_log"))
+
+
 def write_date_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged log partitioned by event day."""
     path = new_workspace(spark, "write_date_partitioned") + "/group_log"

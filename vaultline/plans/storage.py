@@ -13,7 +13,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.calendar import calendar_bucket, timestamp_to_date
@@ -269,6 +269,38 @@ def write_clustered(
     return wh.table(table)
 
 
+def write_group_day_layout(wh: Warehouse, log: DataFrame, table: str, files: int = 64, bands: int = 8) -> DataFrame:
+    """Store rows so that filters on group and on time each read few of the table's files.
+
+    Groups are cut into bands of about equal size, and each band into files by
+    day.  Days run forwards in one band and backwards in the next, so a file
+    that lies in two bands still holds neighbouring days.  A group with many
+    rows gets more files, and writing again replaces the table in one step.
+    """
+    shares = [i / bands for i in range(1, bands)]
+    borders = sorted(set(log.agg(F.percentile_approx("group_id", shares)).first()[0] or ()))
+    band = sum((F.coalesce(F.col("group_id") > b, F.lit(False)).cast("int") for b in borders), F.lit(0))
+    day = F.datediff(timestamp_to_date("datetime"), F.lit(dt.date(1970, 1, 1)))
+    order = (band, F.when(band % 2 == 0, day).otherwise(-day), "group_id", "user_id", "datetime")
+    rows = log.select(*STAGING_COLUMNS).repartitionByRange(files, *order).sortWithinPartitions("group_id", "datetime")
+    return wh.publish(table, rows, STAGING_SCHEMA, lambda written: None)
+
+
+def file_ranges(stored: DataFrame) -> DataFrame:
+    """One row per file of a stored log: its number of rows, and the groups and days it reaches over."""
+    day = timestamp_to_date("datetime")
+    files = stored.groupBy(F.input_file_name().alias("file")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("group_id").alias("min_group_id"),
+        F.max("group_id").alias("max_group_id"),
+        F.min(day).alias("min_date"),
+        F.max(day).alias("max_date"),
+    )
+    # One row per file, so numbering them in one partition is cheap.
+    number = F.row_number().over(Window.orderBy("file")).cast("long")
+    return files.withColumn("file_no", number).select("file_no", *files.columns[1:])
+
+
 def write_date_partitioned(df: DataFrame, path: str, ts_col: str = "datetime", date_col: str = "event_date") -> DataFrame:
     """Store rows partitioned by the calendar day of ``ts_col``; rewriting replaces the folder."""
     rows = spread_by_range(df.withColumn(date_col, timestamp_to_date(ts_col)), [date_col], [ts_col])
