@@ -55,6 +55,17 @@ def _land(paths: list[str], landing: str) -> None:
         os.link(p, os.path.join(landing, os.path.basename(p)))
 
 
+def test_log_stored_as_folder_streams_like_one_file(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "group_log.parquet")
+    os.makedirs(folder)
+    _chunks(sf0001, folder, 3)
+    for name in ("h_users", "h_groups"):
+        os.symlink(f"{sf0001}/{name}.parquet", os.path.join(scratch, f"{name}.parquet"))
+    assert_same_rows(streams.stream_dedup_events(spark, scratch), sf0001, streams.STREAM_DEDUP_EVENTS_SQL)
+    sql = vault.LOAD_LINK_SQL.replace(f"TIMESTAMP '{vault.VAULT_LOAD_DT}' AS load_dt, ", "")
+    assert_same_rows(streams.stream_vault_load(spark, scratch).drop("load_dt"), sf0001, sql)
+
+
 @pytest.mark.parametrize("kind", ["dedup", "daily", "vault", "conversion"])
 def test_many_batches_with_restart(spark, sf0001, scratch, kind):
     staged = os.path.join(scratch, "chunks")

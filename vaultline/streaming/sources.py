@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultline.sources.csv_objects import with_split
+from vaultline.sources.csv_objects import escaped, with_split
 
 LOG_SCHEMA = "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, datetime TIMESTAMP_NTZ"
 
@@ -17,6 +17,12 @@ def log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", m
     return reader.parquet(folder)
 
 
+def staged_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log of a folder of tables, stored as one Parquet file or as a folder of them."""
+    # As a pattern the path may name either; a plain path to a stream must be a folder.
+    return log_stream(spark, f"{escaped(data_dir.rstrip('/'))}/group_log.parque[t]")
+
+
 def object_line_stream(spark: SparkSession, landing: str, max_files: int | None = 1) -> DataFrame:
     """Text lines of CSV objects landing anywhere below ``landing``, with their file and split."""
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
