@@ -12,7 +12,7 @@ from tests.oracle import assert_same_rows
 from vaultline.jobs import reports, streams, vault
 from vaultline.sources.tables import Vault, read_table
 from vaultline.streaming import queries
-from vaultline.streaming.sources import log_stream
+from vaultline.streaming.sources import log_stream, object_line_stream
 
 
 @pytest.mark.parametrize(
@@ -110,3 +110,16 @@ def test_many_batches_with_restart(spark, sf0001, scratch, kind):
         assert sat.join(queries.vault_table(spark, vault_root, "link"), "hk_l_user_group_activity", "left_anti").isEmpty()
     else:
         assert_same_rows(queries.latest_report(spark, scratch), sf0001, reports.GROUP_CONVERSION_SQL, ordered=True)
+
+
+def test_small_objects_share_a_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(6):
+        with open(os.path.join(landing, f"{i}.csv"), "w") as file:
+            file.write(f"group_id,user_id,user_id_from,event,datetime\n{i},1,,add,2022-07-01 10:00:00\n{i},x,,add,2022-07-01 10:00:00\n")
+    query = queries.stage_objects(object_line_stream(spark, landing), landing, scratch, os.path.join(scratch, "checkpoint"))
+    queries.run_to_end(query)
+    assert sorted(r["group_id"] for r in queries.staged_rows(spark, scratch).collect()) == list(range(6))
+    staged = queries.BatchDataset(spark, scratch, "staging", queries.STAGED_SCHEMA)
+    assert staged.rows().select("batch_id").distinct().count() == 1
