@@ -97,3 +97,13 @@ def test_suggestions_follow_what_others_joined_next(spark):
     got = recommend.recommend_groups(log, "2022-02-01 00:00:00", n=1).where(F.col("user_id") < 40).collect()
     assert {(r.user_id % 2, r.group_id) for r in got} == {(0, 12), (1, 2)} and len(got) == 40
     assert recommend.recommend_groups(log, "2021-01-01 00:00:00").isEmpty()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_larger_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, name):
+    job, sql = JOBS[name]
+    monkeypatch.setattr(talk, "ROWS_IN_TASK", 100)
+    vault = Vault.from_dir(spark, sf0001)
+    rows = vault.group_log.count() + vault.l_user_message.count()
+    assert talk.authored_messages(vault).rdd.getNumPartitions() >= rows // 100
+    assert assert_same_rows(job(spark, sf0001), sf0001, sql)

@@ -17,14 +17,28 @@ from vaultline.sources.tables import Vault
 
 DAY = 86_400_000_000  # microseconds
 PERIOD = 90 * DAY
+#: Events or messages that one task sorts, which takes it some 300 MB.
+ROWS_IN_TASK = 500_000
+
+
+def _parts(vault: Vault) -> int:
+    """Tasks among which the log and the messages are dealt, so that none gets more as the tables grow."""
+    return 1 + (vault.group_log.count() + vault.l_user_message.count()) // ROWS_IN_TASK
+
+
+def _deal(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` into ``parts``, or as the session is set if that gives no fewer."""
+    return rows.repartition(parts, *keys) if parts > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
 
 
 def authored_messages(vault: Vault) -> DataFrame:
     """Each message in a group once for each author, with the ids that the hubs give (NULL if none) and its time ``t``."""
-    posted = vault.l_groups_dialogs.select("hk_group_id", "hk_message_id").join(vault.l_user_message.select("hk_message_id", "hk_user_id"), "hk_message_id")
+    parts = _parts(vault)
+    posted = _deal(vault.l_groups_dialogs.select("hk_group_id", "hk_message_id"), parts, "hk_message_id").join(vault.l_user_message.select("hk_message_id", "hk_user_id"), "hk_message_id")
     sent = vault.h_dialogs.select("hk_message_id", epoch_micros("message_ts").alias("t"))
-    messages = posted.where("hk_group_id IS NOT NULL AND hk_user_id IS NOT NULL").join(sent, "hk_message_id").distinct()
-    groups, users = vault.h_groups.select("hk_group_id", "group_id"), vault.h_users.select("hk_user_id", "user_id")
+    messages = posted.where("hk_group_id IS NOT NULL AND hk_user_id IS NOT NULL").join(sent, "hk_message_id")
+    messages = _deal(messages, parts, "hk_group_id", "hk_message_id", "hk_user_id", "t").distinct()
+    groups, users = vault.h_groups.select("hk_group_id", "group_id"), _deal(vault.h_users.select("hk_user_id", "user_id"), parts, "hk_user_id")
     return messages.join(groups, "hk_group_id", "left").join(users, "hk_user_id", "left").select("hk_group_id", *PAIR, "t")
 
 
@@ -38,16 +52,18 @@ def messages_by_membership(vault: Vault) -> DataFrame:
     A message is a member's if the author's last event up to its time is a join;
     of events at one time, a leave comes first.
     """
-    events = membership_events(vault.group_log).select(*PAIR, epoch_micros("datetime").alias("t"), (~F.col("is_leave")).alias("joined"))
-    events = events.select("*", _period())
+    parts = _parts(vault)
+    events = membership_events(_deal(vault.group_log, parts, *PAIR, "datetime")).select(*PAIR, epoch_micros("datetime").alias("t"), (~F.col("is_leave")).alias("joined"))
+    events = _deal(events.select("*", _period()), parts, *PAIR, "period")
     messages = authored_messages(vault).select("*", _period())
     placed = messages.where("group_id IS NOT NULL AND user_id IS NOT NULL")
 
     # How each period ended, and how the next one with messages therefore begins.
     ends = events.groupBy(*PAIR, "period").agg(F.max(F.struct("t", "joined")).alias("last"), F.min(F.when(F.col("joined"), F.col("t"))).alias("first_join"))
-    asked = placed.select(*PAIR, "period", F.lit(None).cast("boolean").alias("joined"), F.lit(None).cast("long").alias("first_join")).distinct()
+    asked = _deal(placed.select(*PAIR, "period"), parts, *PAIR, "period").distinct()
+    asked = asked.select("*", F.lit(None).cast("boolean").alias("joined"), F.lit(None).cast("long").alias("first_join"))
     periods = ends.select(*PAIR, "period", "last.joined", "first_join").unionByName(asked)
-    periods = periods.groupBy(*PAIR, "period").agg(F.max("joined").alias("joined"), F.min("first_join").alias("first_join"))
+    periods = _deal(periods, parts, *PAIR).groupBy(*PAIR, "period").agg(F.max("joined").alias("joined"), F.min("first_join").alias("first_join"))
     pair = Window.partitionBy(*PAIR)
     begin = periods.select(
         *PAIR, "period", F.last("joined", True).over(pair.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)).alias("joined"),
@@ -60,7 +76,7 @@ def messages_by_membership(vault: Vault) -> DataFrame:
         .unionByName(placed.withColumn("step", F.lit(3)), True)
     )
     so_far = Window.partitionBy(*PAIR, "period").orderBy(F.asc_nulls_first("t"), "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = rows.select("hk_group_id", "t", "step", F.last("joined", True).over(so_far).alias("joined"), F.last("first_join", True).over(so_far).alias("first_join"))
+    known = _deal(rows, parts, *PAIR, "period").select("hk_group_id", "t", "step", F.last("joined", True).over(so_far).alias("joined"), F.last("first_join", True).over(so_far).alias("first_join"))
     strangers = messages.where("group_id IS NULL OR user_id IS NULL").select("hk_group_id", "t", F.lit(None).cast("boolean").alias("joined"), F.lit(None).cast("long").alias("first_join"))
     judged = known.where("step = 3").drop("step").unionByName(strangers)
     joined, first = F.coalesce("joined", F.lit(False)), F.col("first_join")
@@ -83,10 +99,11 @@ def newcomer_funnel(vault: Vault, days: int = 30) -> DataFrame:
         raise ValueError(f"a window can't be longer than {PERIOD // DAY} days")
     events = vault.group_log.where(F.col("event").isin("add", LEAVE)).select(*PAIR, epoch_micros("datetime").alias("t"), F.col("event").alias("what"))
     messages = authored_messages(vault).where("group_id IS NOT NULL AND user_id IS NOT NULL").select(*PAIR, "t", F.lit("message").alias("what"))
-    rows = events.unionByName(messages).distinct().select("*", _period())
+    parts = _parts(vault)
+    rows = _deal(events.unionByName(messages), parts, *PAIR, "t").distinct().select("*", _period())
     early = (F.col("what") != "add") & (F.col("t") - F.col("period") * PERIOD <= days * DAY)
     periods = F.when(early, F.array("period", F.col("period") - 1)).otherwise(F.array("period"))
-    rows = rows.select(*PAIR, "t", "what", F.explode(periods).alias("period"))
+    rows = _deal(rows.select(*PAIR, "t", "what", F.explode(periods).alias("period")), parts, *PAIR, "period")
 
     # Backwards in time, so that what follows a row comes before it.
     back = Window.partitionBy(*PAIR, "period").orderBy(F.desc("t"))
