@@ -14,6 +14,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from urllib.parse import quote
 
 import pytest
@@ -145,6 +146,18 @@ def test_best_paths_are_the_best_of_all():
     assert [x for x, _ in piece_paths.join_paths(parts, losses, 3)] == pytest.approx(joint[:3])
 
 
+def test_ten_best_paths_of_a_text_are_given(spark):
+    from vaultline.llm.pieces import Vocabulary, model_bytes
+
+    vocabulary = Vocabulary(model_bytes(None))
+    text = "winter walking home"
+    lattice = piece_paths.Lattice(vocabulary)
+    whole = [lattice.best_paths(part, 10) for part in vocabulary.parts(text)]
+    joint = sorted((sum(path[0] for path in choice) for choice in product(*whole)), reverse=True)
+    best = piece_paths.encode_pieces(documents(spark, [text])).first()
+    assert [best.score, *(other.score for other in best.others)] == pytest.approx(joint[:10])
+
+
 def test_secrets_in_nested_layers():
     secret = 'password = "hunter2hunter2"'
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()

@@ -67,7 +67,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best segmentations of every document into vocabulary pieces."""
+    """The ten best segmentations of every document into vocabulary pieces."""
     encoded = piece_paths.encode_pieces(read_table(spark, data_dir, "documents"))
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "score", "lossless", "pieces", "others")
 

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
+from operator import itemgetter
 from sys import getsizeof
 
 import numpy as np
@@ -38,6 +39,8 @@ UNKNOWN_PENALTY = 10.0
 PATH_BYTES = 160 << 20
 #: What a part costs beside its characters and ids: its row and its place in the dictionary.
 ROW_BYTES = 130
+#: Parts of up to this many characters whose next best paths are remembered, and how many of them.
+SHORT_PART, SHORT_PARTS = 40, 10_000
 
 
 class Lattice:
@@ -145,8 +148,9 @@ def join_paths(parts: list[list[Path]], losses: list[float], n: int) -> list[tup
     for i in nsmallest(n - 1, range(len(parts)), key=losses.__getitem__):
         if losses[i] < math.inf:
             options = [(parts[i][0][0] - score, k) for k, (score, _) in enumerate(parts[i])]
-            joint = [(a + b, {**taken, i: k} if k else taken) for a, taken in chosen for b, k in options]
-            chosen = nsmallest(n, joint, key=lambda x: x[0])
+            # Both are in order, so the k-th option can only follow the first n / k choices.
+            joint = [(a + b, taken, k) for b, k in options for a, taken in chosen[: n // (k + 1)]]
+            chosen = [(loss, {**taken, i: k} if k else taken) for loss, taken, k in nsmallest(n, joint, key=itemgetter(0))]
     return chosen
 
 
@@ -200,14 +204,14 @@ class PartPaths(dict):
 
 
 @lru_cache(maxsize=1)
-def remembered_paths(model: bytes) -> tuple[Vocabulary, Lattice, PartPaths]:
-    """The vocabulary, its lattice and the best paths of parts, which a worker process keeps for the tasks that follow."""
+def remembered_paths(model: bytes) -> tuple[Vocabulary, Lattice, PartPaths, Callable[[str, int], list[Path]]]:
+    """The vocabulary, its lattice, the best path of each part and the next ones of short parts, which a worker process keeps for the tasks that follow."""
     vocabulary = Vocabulary(model)
     lattice = Lattice(vocabulary)
-    return vocabulary, lattice, PartPaths(lattice)
+    return vocabulary, lattice, PartPaths(lattice), lru_cache(SHORT_PARTS)(lattice.best_paths)
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 10, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The best segmentations of every document.
 
     Returns the id; ``pieces``, the ids of the best path; its ``score``; and
@@ -218,7 +222,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
     data = model_bytes(model)
 
     def prepare():
-        vocabulary, lattice, known = remembered_paths(data)
+        vocabulary, lattice, known, short = remembered_paths(data)
 
         def encode(texts: list[str | None]) -> dict[str, list | pa.Array]:
             known.make_room()
@@ -235,7 +239,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, n_best: int = 2, id
                 others.append([])
                 # Only the n - 1 parts that lose least can take another path.
                 near = np.argsort(losses[at], kind="stable")[: n_best - 1].tolist()
-                ways = [lattice.best_paths(own[i], n_best) for i in near]
+                ways = [short(own[i], n_best) if len(own[i]) <= SHORT_PART else lattice.best_paths(own[i], n_best) for i in near]
                 for loss, taken in join_paths(ways, losses[at[near]].tolist(), n_best)[1:]:
                     changed = sorted((near[i], ways[i][k][1]) for i, k in taken.items())
                     edits = [{"first": int(ends[i] - lengths[i]), "until": int(ends[i]), "ids": ids_} for i, ids_ in changed]
