@@ -230,3 +230,19 @@ def test_pieces_come_with_their_ids(spark):
     ids = Tokenizer.from_file(vocabulary("word_bpe_49k.json")).encode(text, add_special_tokens=False).ids
     got = packing.cut_pieces(spark.createDataFrame([(7, text)], "doc_id long, text string"), size=4, end=9).orderBy("piece").collect()
     assert np.frombuffer(b"".join(r["ids"] for r in got), "<u4").tolist() == [*ids, 9]
+
+
+def test_a_word_is_tokenized_once_for_all_cases_and_signs_behind_it():
+    tokenizer = packing.PartTokenizer(open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read())
+    texts = ["Lantern, lantern!!\nLANTERN $$$ lantern.", "lantern?) Lantern***"]
+    assert len([*tokenizer.encode(texts)]) == 2
+    assert [p for p in tokenizer.known if "lantern" in p.lower()] == ["lantern"]
+
+
+def test_signs_and_capitals_are_split_off_without_changing_ids():
+    # Made up for the test: marks that compose with one case only, special tokens in capitals and behind words.
+    texts = [*TEXTS, "J̌ H̱. W̊, KK!", "A<|ENDOFTEXT|> b<|endoftext|> c", "it's IT'S. x'' x'. 'S", "Éa,, ÀB!! İI. ΣΑΣ, a_ a_b a≠ a≠", "a\r. b\t! C\x1c."]
+    text_tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    expected = [text_tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    tokenizer = packing.PartTokenizer(text_tokenizer.to_str())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode([t or "" for t in texts])] == expected

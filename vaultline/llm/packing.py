@@ -16,11 +16,13 @@ rows are packed each.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +31,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from vaultline.llm.pieces import SIGNS
 from vaultline.llm.remembered import PartMemory
 from vaultline.llm.texts import map_texts
 from vaultline.session import materialize
 
 #: Tasks that number the pieces of one length.
 NUMBERED_BY = 256
-#: Characters of parts and of words that a task remembers.
+#: Characters of parts that a task remembers.
 MEMORY = 30_000_000
 
 WORD_END = "</w>"
-#: One word of Latin letters with signs around it that never join letters.
-PLAIN = re.compile(r"([.,;:!?()|-]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?()|-]*)")
+#: Letters of words that need nothing but their bytes looked up.
+LETTERS = "a-zß-öø-ÿ"
+WORD = re.compile(f"[{LETTERS}]+")
+#: Signs between a word and a space.
+SIGN = re.compile(rf"[{SIGNS}](?<=[{LETTERS}].)[{SIGNS}]*+(?![^ ])")
+#: A capital that may be composed with a mark behind it, which its small letter may not be, or the reverse.
+MARKED = re.compile("[A-Z][^\x00-\xff]")
 
 
 class PartTokenizer:
@@ -53,50 +61,51 @@ class PartTokenizer:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Plain words between spaces need neither be normalized nor searched for signs.
+        by_byte = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        plain = {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, by_byte]}}
+        self.word_tokenizer = Tokenizer.from_str(json.dumps(json.loads(vocabulary) | plain))
         names = self.tokenizer.get_vocab()
         self.is_last = np.zeros(max(names.values()) + 1, bool)
         self.is_last[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
         joined, words = self._whole(["Été,\n (a) ", "été"])[0], self._words(["été", ",", "(", "a", ")"])
         if joined != b"".join(words):
             raise ValueError("the vocabulary doesn't tokenize words on their own, so texts can't be cut between them")
-        self.words = PartMemory(self._words, MEMORY)
         self.known = PartMemory(self._parts, MEMORY)
 
     def _whole(self, parts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of runs of letters or signs; many are encoded as one text, which is faster."""
+        """The ids of runs of small letters or signs; many are encoded as one text, which is faster."""
         for start in range(0, len(words), 1_000):
             some = words[start : start + 1_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.word_tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()
-            if len(ends) != len(some) - some.count(""):
+            if len(ends) != len(some):
                 raise ValueError("a word has no last token, or several")
             data = ids.tobytes()
-            cuts = zip([0, *ends], ends)
-            yield from (data[slice(*next(cuts))] if word else b"" for word in some)
+            yield from (data[i:j] for i, j in zip([0, *ends], ends))
 
     def _parts(self, parts: list[str]) -> Iterator[bytes]:
-        """The ids of any parts.  Plain words share what is known of them in other case or between other signs."""
-        plain = [match and match.groups() for match in map(PLAIN.fullmatch, parts)]
-        split = [(p[0], p[1].lower(), p[2]) if p else () for p in plain]
-        self.words.learn(split)
-        others = iter(self._whole([p for p, words in zip(parts, split) if not words]))
-        known = self.words
-        for words in split:
-            if words:
-                before, word, after = words
-                yield known[before] + known[word] + known[after] if before or after else known[word]
-            else:
-                yield next(others)
+        """The ids of any parts."""
+        plain = [*map(WORD.fullmatch, parts)]
+        words = self._words([*compress(parts, plain)])
+        others = iter(self._whole([p for p, word in zip(parts, plain) if not word]))
+        return (next(words if word else others) for word in plain)
+
+    def _split(self, text: str) -> list[str]:
+        """Parts of the text that have its ids, alike for a word in any case and before any sign."""
+        text = text.replace("\n", " ")
+        small = text.encode().lower().decode()
+        if any(token in small for token in self.special):
+            return text.split(" ")
+        return SIGN.sub(r" \g<0>", small if text.isascii() or not MARKED.search(text) else text).split(" ")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.known.learn(split)
-        for parts in split:
-            yield b"".join(map(self.known.__getitem__, parts))
+        return map(b"".join, self.known.results([*map(self._split, texts)]))
 
 
 @lru_cache(1)

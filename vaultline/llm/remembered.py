@@ -28,11 +28,27 @@ class PartMemory(dict):
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Make every part of ``texts`` (lists of parts) available by key."""
+        self._make_room()
+        self._add(set(filterfalse(self.__contains__, chain.from_iterable(texts))))
+
+    def results(self, texts: list[list[str]]) -> list[list]:
+        """The results of all parts of each text, in order; known parts are looked up only once."""
+        self._make_room()
+        found = [[*map(self.get, parts)] for parts in texts]
+        missing = [[i for i, result in enumerate(results) if result is None] for results in found]
+        self._add({parts[i] for parts, places in zip(texts, missing) for i in places})
+        for parts, results, places in zip(texts, found, missing):
+            for i in places:
+                results[i] = self[parts[i]]
+        return found
+
+    def _make_room(self) -> None:
         if self.weight > self.characters:
             self.older = dict(self)
             self.clear()
             self.weight = 0
-        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
+
+    def _add(self, new: set[str]) -> None:
         self.weight += sum(map(len, new)) + EACH * len(new)
         if self.older:
             again = new.intersection(self.older)
