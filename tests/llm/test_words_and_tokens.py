@@ -168,6 +168,12 @@ def test_groups_end_at_every_shared_cut():
         assert [g[0] for g in found] == [0, *(g[1] for g in found[:-1])] and [g[2] for g in found] == [0, *(g[3] for g in found[:-1])]
 
 
+def test_groups_of_many_parts_are_found_at_once():
+    # Two parts of 3 and 2 tokens by one vocabulary, 2 and 2 by the other.
+    found = token_alignment.groups([2, 4, 7, 9, 12], [4, 7, 8, 12], np.array([[0, 3, 0, 2], [3, 5, 2, 4]]))
+    assert found.tolist() == [[0, 2, 0, 1], [2, 3, 1, 2], [3, 5, 2, 4]]
+
+
 # --- packing
 
 

@@ -23,12 +23,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -64,27 +62,30 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Groups of tokens as (first, end) of ``a`` and (first, end) of ``b``, in order.
+def groups(a: np.ndarray, b: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
+    """Groups of tokens as rows of (first, end) of ``a`` and (first, end) of ``b``, in order.
 
     ``a`` and ``b`` hold the offsets where tokens end, ascending, with the same last one.
+    ``first`` has such rows for parts that are known to end together; all are searched at once.
     """
-    found = []
-    open_ = [(0, len(a), 0, len(b))]
-    while open_:
-        a1, a2, b1, b2 = open_.pop()
-        # The last token's end is shared already, so only ends before it can cut.
-        middle = (a1 + a2 - 1) // 2
-        for step in range(a2 - a1):
-            i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if a1 <= i < a2 - 1:
-                j = bisect_left(b, a[i], b1, b2 - 1)
-                if j < b2 - 1 and b[j] == a[i]:
-                    open_ += [(i + 1, a2, j + 1, b2), (a1, i + 1, b1, j + 1)]
-                    break
-        else:
-            found.append((a1, a2, b1, b2))
-    return found
+    a, b = np.asarray(a), np.asarray(b)
+    rows = np.array([[0, len(a), 0, len(b)]]) if first is None else first
+    step, found = np.zeros(len(rows), np.int64), []
+    while len(rows):
+        a1, a2, b1, b2 = rows.T
+        # The last token's end is shared already, so only ends before it can cut.  They are tried from the middle outwards.
+        i = (a1 + a2 - 1) // 2 + (step + 1) // 2 * np.where(step % 2, 1, -1)
+        inside = (a1 <= i) & (i < a2 - 1)
+        i = np.where(inside, i, a1)
+        j = np.searchsorted(b, a[i])
+        cut = inside & (b[j] == a[i])
+        over = ~cut & (step + 1 >= a2 - a1)
+        found.append(rows[over])
+        left, right = np.stack([a1, i + 1, b1, j + 1], 1)[cut], np.stack([i + 1, a2, j + 1, b2], 1)[cut]
+        on = ~cut & ~over
+        rows, step = np.concatenate([rows[on], left, right]), np.concatenate([step[on] + 1, np.zeros(2 * len(left), np.int64)])
+    done = np.concatenate(found)
+    return done[np.argsort(done[:, 0])]
 
 
 class Aligner:
@@ -102,38 +103,64 @@ class Aligner:
                 self.bytes_a[i] = bytes(map(values.__getitem__, token))
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_b = Vocabulary(model).surface
-        self.names = [*map(str, range(max(len(self.bytes_a), len(self.bytes_b))))]
+        self.length_a, self.length_b = (np.array([*map(len, x)]) for x in (self.bytes_a, self.bytes_b))
+        self.n_names = max(len(self.bytes_a), len(self.bytes_b))
+        self.names = np.array([f"{i}{sign}" for sign in ",|;" for i in range(self.n_names)], object)
         self.known = PartMemory(self._align, 8_000_000)
 
     def _align(self, parts: list[str]) -> Iterator[tuple | None]:
-        """For each part: n_a, n_b, n_groups, n_links, the groups as text, its pairs and how often each is linked."""
-        encoded = self.first.encode_batch_fast(parts, add_special_tokens=False)
+        """For each part: n_a, n_b, n_groups, n_links, the groups as text, its pairs and how often each is linked.
+
+        The text ends with a semicolon, and a pair can come several times.
+        """
+        encoded = [e.ids for e in self.first.encode_batch_fast(parts, add_special_tokens=False)]
         # The model puts a space in front itself.
         pieces = self.second.encode([p[1:] for p in parts], num_threads=1)
-        bytes_a, bytes_b, names = self.bytes_a, self.bytes_b, self.names
-        for part, first, b in zip(parts, encoded, pieces):
-            a, whole = first.ids, part.encode()
-            cut_a, cut_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
-            if b"".join(cut_a) != whole or b"".join(cut_b) != whole:
-                yield None
-                continue
-            found = groups([*accumulate(map(len, cut_a))], [*accumulate(map(len, cut_b))])
-            links: dict[int, int] = {}
-            text = []
-            for i, j, k, m in found:
-                if j - i == 1 == m - k:
-                    pair = a[i] * PAIR + b[k]
-                    links[pair] = links.get(pair, 0) + 1
-                    text.append(f"{names[a[i]]}|{names[b[k]]}")
-                    continue
-                text.append(f"{','.join([names[x] for x in a[i:j]])}|{','.join([names[y] for y in b[k:m]])}")
-                # Ids that a long group repeats are paired once.
-                others = Counter(b[k:m]).items() if m - k > 8 else [(y, 1) for y in b[k:m]]
-                for x, n in Counter(a[i:j]).items() if j - i > 8 else [(x, 1) for x in a[i:j]]:
-                    for y, o in others:
-                        pair = x * PAIR + y
-                        links[pair] = links.get(pair, 0) + n * o
-            yield len(a), len(b), len(found), sum(links.values()), ";".join(text), array("q", links).tobytes(), array("q", links.values()).tobytes()
+        bytes_a, bytes_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
+        whole = [b"".join(map(bytes_a, a)) == p.encode() == b"".join(map(bytes_b, b)) for p, a, b in zip(parts, encoded, pieces)]
+        aligned = self._link([*compress(encoded, whole)], [*compress(pieces, whole)]) if any(whole) else iter(())
+        return (next(aligned) if w else None for w in whole)
+
+    def _link(self, first: list[list[int]], second: list[list[int]]) -> Iterator[tuple]:
+        """What ``_align`` gives, for the ids of parts that both vocabularies give back."""
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (first, second))
+        edge_a, edge_b = (np.cumsum([0, *map(len, ids)]) for ids in (first, second))
+        parts = np.stack([edge_a[:-1], edge_a[1:], edge_b[:-1], edge_b[1:]], 1)
+        a1, a2, b1, b2 = groups(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]), parts).T
+        n_a, n_b = a2 - a1, b2 - b1
+        edge = np.searchsorted(a1, edge_a)
+
+        # A group's ids of the first vocabulary stand before those of the second, each with the sign behind it.
+        text = np.empty(len(a) + len(b), np.int64)
+        text[np.arange(len(a)) + np.repeat(b1, n_a)] = a
+        text[np.arange(len(b)) + np.repeat(a2, n_b)] = b
+        text[a2 - 1 + b1] += self.n_names
+        text[b2 - 1 + a2] += 2 * self.n_names
+        text = self.names[text].tolist()
+
+        # Ids that a long group repeats are paired once.
+        long = (n_a > 8) | (n_b > 8)
+        size = np.where(long, 0, n_a * n_b)
+        ends = np.cumsum(size)
+        group = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(group)) - (ends - size)[group]
+        pairs = (a[a1[group] + at // n_b[group]] * PAIR + b[b1[group] + at % n_b[group]]).tobytes()
+        once = np.ones(len(group), np.int64).tobytes()
+        more: dict[int, list[bytes]] = {}
+        for g in np.flatnonzero(long).tolist():
+            (x, n), (y, m) = (np.unique(ids, return_counts=True) for ids in (a[a1[g] : a2[g]], b[b1[g] : b2[g]]))
+            held = more.setdefault(int(np.searchsorted(edge, g, side="right")) - 1, [b"", b""])
+            held[0] += np.add.outer(x * PAIR, y).tobytes()
+            held[1] += np.multiply.outer(n, m).tobytes()
+
+        links = np.diff(np.concatenate([[0], np.cumsum(n_a * n_b)])[edge]).tolist()
+        cuts = (8 * np.concatenate([[0], ends])[edge]).tolist()
+        places = (edge_a + edge_b).tolist()
+        for k, (x, y, n) in enumerate(zip(first, second, np.diff(edge).tolist())):
+            own, times = pairs[cuts[k] : cuts[k + 1]], once[cuts[k] : cuts[k + 1]]
+            if k in more:
+                own, times = own + more[k][0], times + more[k][1]
+            yield len(x), len(y), n, links[k], "".join(text[places[k] : places[k + 1]]), own, times
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text what ``_align`` gives for a part, with the digest of the groups and sorted pairs."""
@@ -148,7 +175,7 @@ class Aligner:
                 continue
             weight = np.fromiter(often.values(), np.int64, len(often))
             sums = weight @ np.array([r[:4] for r in results], np.int64)
-            digest = hashlib.sha256(";".join([self.known[p][4] for p in parts]).encode()).hexdigest()
+            digest = hashlib.sha256("".join([self.known[p][4] for p in parts])[:-1].encode()).hexdigest()
             pairs = np.frombuffer(b"".join([r[5] for r in results]), np.int64)
             times = np.frombuffer(b"".join([r[6] for r in results]), np.int64)
             times = times * np.repeat(weight, [len(r[5]) // 8 for r in results])
